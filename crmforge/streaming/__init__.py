@@ -1,0 +1,6 @@
+"""Streaming entry points.
+
+CRM exports arrive as whole files per run, and a run replaces the previous
+state, so every job in this package is a batch job.  This module holds no
+stream processing on purpose.
+"""
