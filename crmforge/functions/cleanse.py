@@ -95,8 +95,10 @@ def timestamp_sql(e: str) -> str:
                      f"{sql_text(_CANONICAL[k])})" for k, p, _ in DATE_LAYOUTS)
     parts = f"split(CASE {cases} END, '[|]', -1)"
 
+    # The parts are bound once as a lambda variable, so the expression that
+    # reads them stays small however often it refers to them.
     def part(i: int) -> str:
-        return f"nullif(try_element_at({parts}, {i}), '')"
+        return f"nullif(try_element_at(_ts_parts, {i}), '')"
 
     kind = part(1)
     year = f"TRY_CAST({part(2)} AS INT)"
@@ -115,7 +117,7 @@ def timestamp_sql(e: str) -> str:
     ts = (f"try_make_timestamp_ntz({year}, {month}, {day}, {hour24}, {minute}, "
           f"CAST({second} AS DECIMAL(8,6)))")
     ok = f"{year} >= 1 AND {hour_ok} AND {minute} <= 59 AND {second} <= 59"
-    return f"CASE WHEN {ok} THEN {ts} END"
+    return f"try_element_at(transform(array({parts}), _ts_parts -> CASE WHEN {ok} THEN {ts} END), 1)"
 
 
 def _name(c: ColumnOrName) -> str:
