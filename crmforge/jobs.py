@@ -600,26 +600,26 @@ def resolve_product_line_records(spark: SparkSession, folder: str) -> DataFrame:
 def build_and_write(spark: SparkSession, folder: str) -> DataFrame:
     """The whole run over every export, written to a fresh shared folder; rows per entity."""
     model = _model(spark, folder)
-    K.write_canonical_model(model, shared_folder(spark, "canonical"), BUSINESS_NAME,
-                            SPEC.source_system, AS_OF)
-    return model.counts()
+    out = K.write_canonical_model(model, shared_folder(spark, "canonical"), BUSINESS_NAME,
+                                  SPEC.source_system, AS_OF)
+    model.release()
+    return K.counts_frame(spark, out["counts"])
 
 
 def write_entities_as_json(spark: SparkSession, folder: str) -> DataFrame:
-    """Write every entity as JSON and return the rows read back per entity."""
+    """Write every entity as JSON; rows written per entity, counted during the write."""
     model = _model(spark, folder)
-    out = K.write_canonical_model(model, shared_folder(spark, "canonical"), BUSINESS_NAME,
-                                  SPEC.source_system, AS_OF)
-    counts = out["counts"]
-    return spark.createDataFrame([(e, int(counts.get(e, 0))) for e in K.ENTITIES],
-                                 "entity string, rows bigint")
+    counts = W.write_entities(model.entities, shared_folder(spark, "entities"), "json")
+    model.release()
+    return K.counts_frame(spark, counts)
 
 
 def write_issue_report(spark: SparkSession, folder: str) -> DataFrame:
     """Write all issues by severity; return error and warning counts and the error flag."""
     issues = validate_all_exports(spark, folder)
-    W.write_issues(issues, shared_folder(spark, "issues"))
-    return Q.validation_report(issues)
+    got = W.write_issues(issues, shared_folder(spark, "issues"))
+    return spark.createDataFrame([(got["errors"], got["warnings"], got["errors"] > 0)],
+                                 "errors bigint, warnings bigint, has_errors boolean")
 
 
 def summarize_run(spark: SparkSession, folder: str) -> DataFrame:

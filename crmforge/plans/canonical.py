@@ -172,26 +172,32 @@ def build_canonical_model(exports: dict[str, DataFrame], spec: SourceSpec, busin
 
 def write_canonical_model(model: CanonicalModel, output_root: str, business_name: str,
                           source_system: str, run_at: datetime, fmt: str = "json") -> dict:
-    """Write entities, issues by severity, the crosswalk, staged reports, a manifest and a summary.
+    """Write entities, issues by severity, the crosswalk, staged reports, a summary and a manifest.
 
-    Returns the output folder and the paths written.  The folder is named
-    from the business and the run time; writing again replaces its content.
+    The folder is named from the business and the run time, and every write
+    replaces what an earlier (possibly interrupted) run left there.  Row and
+    issue counts are observed while writing.  Returns the folder, the rows
+    written per entity and the summary.
     """
     spark = model.issues.sparkSession
     started = time.monotonic()
     folder = W.run_folder(output_root, business_name, run_at)
-    paths = W.write_entities(model.entities, folder, fmt)
-    issues_path = W.write_issues(model.issues, folder, fmt)
+    counts = W.write_entities(model.entities, folder, fmt)
+    issue_counts = W.write_issues(model.issues, folder, fmt)
     W.write_table(model.crosswalk, f"{folder}/crosswalk", fmt)
     for name, df in model.reports.items():
         W.write_table(df, f"{folder}/reports/{name}", fmt)
-    counts = {r["entity"]: r["rows"] for r in W.written_counts(spark, paths, fmt).collect()}
-    summary_row = model.summary().collect()[0].asDict()
-    summary_row["elapsed_seconds"] = round(time.monotonic() - started, 3)
-    W.write_table(spark.createDataFrame([summary_row]), f"{folder}/summary", "json")
+    summary = {"entities_total": sum(counts.values()), "files_processed": len(model.inputs),
+               "errors": issue_counts["errors"], "warnings": issue_counts["warnings"],
+               "critical": False, "elapsed_seconds": round(time.monotonic() - started, 3)}
+    W.write_table(spark.createDataFrame([summary]), f"{folder}/summary", "json")
     manifest = {"run_date": run_at.isoformat(), "source_system": source_system,
-                "business_name": business_name, "inputs": model.inputs,
-                "counts": counts}
+                "business_name": business_name, "inputs": model.inputs, "counts": counts}
     W.write_manifest(spark, folder, manifest)
-    return {"folder": folder, "entities": paths, "issues": issues_path, "counts": counts}
+    return {"folder": folder, "counts": counts, "summary": summary}
 
+
+def counts_frame(spark: SparkSession, counts: dict) -> DataFrame:
+    """Rows per entity as a small DataFrame, all 13 entities listed."""
+    return spark.createDataFrame([(e, int(counts.get(e, 0))) for e in ENTITIES],
+                                 "entity string, rows bigint")

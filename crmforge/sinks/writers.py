@@ -12,7 +12,7 @@ import re
 from datetime import datetime
 from typing import Optional
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 SUPPORTED_FORMATS = ("json", "parquet")
@@ -52,41 +52,35 @@ def write_table(df: DataFrame, path: str, fmt: str = "json",
         writer.parquet(path)
 
 
-def write_entities(entities: dict[str, DataFrame], folder: str, fmt: str = "json") -> dict[str, str]:
-    paths = {}
-    for name, df in entities.items():
-        paths[name] = os.path.join(folder, "entities", name)
-        write_table(df, paths[name], fmt)
-    return paths
+def write_counted(df: DataFrame, path: str, fmt: str = "json",
+                  partition_by: Optional[list[str]] = None, **metrics) -> dict:
+    """Write a dataset and return its row count (and extra metrics) observed during the write.
 
+    The counts come from the write job itself, so no second pass over the data is needed.
+    """
+    obs = Observation()
+    exprs = [F.count(F.lit(1)).alias("rows")] + [m.alias(k) for k, m in metrics.items()]
+    write_table(df.observe(obs, *exprs), path, fmt, partition_by)
+    return dict(obs.get)
+
+
+def write_entities(entities: dict[str, DataFrame], folder: str, fmt: str = "json") -> dict[str, int]:
+    """Write one dataset per entity; return the rows written per entity."""
+    return {name: int(write_counted(df, os.path.join(folder, "entities", name), fmt)["rows"])
+            for name, df in entities.items()}
 
-def write_issues(issues: DataFrame, folder: str, fmt: str = "json") -> str:
-    """All issues, partitioned by severity."""
-    path = os.path.join(folder, "issues")
-    write_table(issues, path, fmt, partition_by=["severity"])
-    return path
+
+def write_issues(issues: DataFrame, folder: str, fmt: str = "json") -> dict:
+    """All issues, partitioned by severity; returns error and warning counts."""
+    got = write_counted(issues, os.path.join(folder, "issues"), fmt, ["severity"],
+                        errors=F.count_if(F.col("severity") == "error"),
+                        warnings=F.count_if(F.col("severity") == "warning"))
+    return {"errors": int(got["errors"]), "warnings": int(got["warnings"])}
 
 
 def write_manifest(spark: SparkSession, folder: str, manifest: dict) -> str:
     """A one-row JSON dataset describing the run."""
     path = os.path.join(folder, "manifest")
-    df = spark.createDataFrame([(json.dumps(manifest, default=str),)], "manifest string")
-    df.select(F.from_json("manifest", "map<string,string>").alias("m")) \
-        .select(F.col("m")).coalesce(1).write.mode("overwrite").json(path)
+    line = json.dumps(manifest, default=str, sort_keys=True)
+    spark.createDataFrame([(line,)], "value string").coalesce(1).write.mode("overwrite").text(path)
     return path
-
-
-def written_counts(spark: SparkSession, paths: dict[str, str], fmt: str = "json") -> DataFrame:
-    """Rows actually written per entity, read back from the output."""
-    parts = []
-    for name, path in paths.items():
-        reader = spark.read.format(fmt if fmt in SUPPORTED_FORMATS else "json")
-        try:
-            df = reader.load(path)
-            parts.append(df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("entity"), "rows"))
-        except Exception:
-            parts.append(spark.createDataFrame([(name, 0)], "entity string, rows bigint"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
