@@ -66,7 +66,8 @@ def client_package_sources(line_items: DataFrame, client_sales: DataFrame,
                            clients: DataFrame):
     """The candidate client lists for package purchases, in priority order."""
     return [
-        ("line_item_details", package_lines(line_items).select(F.col("client_name"))),
+        ("line_item_details", filter_line_items(line_items, "package")
+         .filter(F.col("client_name").isNotNull()).select("client_name")),
         ("client_sale_totals", client_sales.filter(F.col("source_id").isNotNull())
          .select(F.col("source_id").alias("client_name"))),
         ("client_records", clients.select(
