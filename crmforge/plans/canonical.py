@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 import time
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from datetime import datetime
 from typing import Optional
@@ -170,6 +171,13 @@ def build_canonical_model(exports: dict[str, DataFrame], spec: SourceSpec, busin
     return CanonicalModel(entities, issues, xwalk, reports, sorted(exports), cached)
 
 
+def _write_issues_and_reports(model: CanonicalModel, folder: str, fmt: str) -> dict:
+    counts = W.write_issues(model.issues, folder, fmt)
+    for name, df in model.reports.items():
+        W.write_table(df, f"{folder}/reports/{name}", fmt)
+    return counts
+
+
 def write_canonical_model(model: CanonicalModel, output_root: str, business_name: str,
                           source_system: str, run_at: datetime, fmt: str = "json") -> dict:
     """Write entities, issues by severity, the crosswalk, staged reports, a summary and a manifest.
@@ -182,11 +190,18 @@ def write_canonical_model(model: CanonicalModel, output_root: str, business_name
     spark = model.issues.sparkSession
     started = time.monotonic()
     folder = W.run_folder(output_root, business_name, run_at)
-    counts = W.write_entities(model.entities, folder, fmt)
-    issue_counts = W.write_issues(model.issues, folder, fmt)
-    W.write_table(model.crosswalk, f"{folder}/crosswalk", fmt)
-    for name, df in model.reports.items():
-        W.write_table(df, f"{folder}/reports/{name}", fmt)
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        # Issues and staged reports do not depend on the entities; write them alongside.
+        side = pool.submit(_write_issues_and_reports, model, folder, fmt)
+        counts = W.write_entities(model.entities, folder, fmt)
+        issue_counts = side.result()
+    # The crosswalk is read back from the written entities instead of being recomputed.
+    xwalk = None
+    for name in model.entities:
+        part = (W.read_written(spark, W.entity_path(folder, name), "source_id string, id string", fmt)
+                .select(F.lit(name).alias("entity"), "source_id", "id"))
+        xwalk = part if xwalk is None else xwalk.unionByName(part)
+    W.write_table(xwalk, f"{folder}/crosswalk", fmt)
     summary = {"entities_total": sum(counts.values()), "files_processed": len(model.inputs),
                "errors": issue_counts["errors"], "warnings": issue_counts["warnings"],
                "critical": False, "elapsed_seconds": round(time.monotonic() - started, 3)}

@@ -9,6 +9,7 @@ from __future__ import annotations
 import json
 import os
 import re
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 from typing import Optional
 
@@ -64,10 +65,33 @@ def write_counted(df: DataFrame, path: str, fmt: str = "json",
     return dict(obs.get)
 
 
-def write_entities(entities: dict[str, DataFrame], folder: str, fmt: str = "json") -> dict[str, int]:
-    """Write one dataset per entity; return the rows written per entity."""
-    return {name: int(write_counted(df, os.path.join(folder, "entities", name), fmt)["rows"])
-            for name, df in entities.items()}
+# Independent writes submitted at once.  Each is its own Spark job; running a
+# few side by side keeps the cluster busy while small entities finish, and
+# Spark shares cached parents between them.
+CONCURRENT_WRITES = 4
+
+
+def entity_path(folder: str, name: str) -> str:
+    return os.path.join(folder, "entities", name)
+
+
+def write_entities(entities: dict[str, DataFrame], folder: str, fmt: str = "json",
+                   concurrency: int = CONCURRENT_WRITES) -> dict[str, int]:
+    """Write one dataset per entity, a few at a time; return the rows written per entity."""
+    def write(item):
+        name, df = item
+        return name, int(write_counted(df, entity_path(folder, name), fmt)["rows"])
+
+    with ThreadPoolExecutor(max_workers=max(1, concurrency)) as pool:
+        written = dict(pool.map(write, entities.items()))
+    return {name: written[name] for name in entities}
+
+
+def read_written(spark: SparkSession, path: str, schema: str, fmt: str = "json") -> DataFrame:
+    """Read back columns of a dataset this run wrote, parsing only the named fields."""
+    fmt = fmt if fmt in SUPPORTED_FORMATS else "json"
+    reader = spark.read.schema(schema)
+    return reader.json(path) if fmt == "json" else reader.parquet(path)
 
 
 def write_issues(issues: DataFrame, folder: str, fmt: str = "json") -> dict:
