@@ -56,19 +56,21 @@ def _with_csv_line_numbers(raw: DataFrame, order: str = ORDER) -> DataFrame:
     """Number CSV rows 1..n in file order without a single-partition step.
 
     A row's position inside its split is its monotonically increasing id
-    minus the split's smallest id; splits are ordered by their byte offset.
-    Only the per-split counts (one row per split) are gathered and
-    broadcast to compute each split's starting line.
+    minus the split's smallest id; splits are ordered by file path, then by
+    byte offset.  Only the per-split counts (one row per split) are gathered
+    and broadcast to compute each split's starting line.
     """
-    tagged = raw.select("*", F.col("_metadata.file_block_start").alias("_split"),
+    tagged = raw.select("*", F.col("_metadata.file_path").alias("_file"),
+                        F.col("_metadata.file_block_start").alias("_split"),
                         F.monotonically_increasing_id().alias("_mono"))
-    splits = (tagged.groupBy("_split")
+    splits = (tagged.groupBy("_file", "_split")
               .agg(F.count(F.lit(1)).alias("_n"), F.min("_mono").alias("_first"))
               .withColumn("_start", F.coalesce(
-                  F.sum("_n").over(Window.orderBy("_split")
+                  F.sum("_n").over(Window.orderBy("_file", "_split")
                                    .rowsBetween(Window.unboundedPreceding, -1)),
                   F.lit(0))))
-    numbered = tagged.join(F.broadcast(splits.select("_split", "_first", "_start")), "_split")
+    numbered = tagged.join(F.broadcast(splits.select("_file", "_split", "_first", "_start")),
+                           ["_file", "_split"])
     return numbered.select(
         (F.col("_start") + F.col("_mono") - F.col("_first") + 1).alias(order),
         *[F.col(quoted(c)) for c in raw.columns])

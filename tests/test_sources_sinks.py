@@ -106,3 +106,12 @@ def test_timestamps_are_written_as_iso_text(spark, data_dir):
 def test_validation_report_counts(spark, data_dir):
     report = jobs.write_issue_report(spark, os.path.join(data_dir, "odd")).first()
     assert report.errors == 0 and report.warnings > 0 and report.has_errors is False
+
+
+def test_csv_numbering_across_part_files(spark):
+    folder = tempfile.mkdtemp(prefix="crmforge-parts-")
+    for name, rows in [("part-0.csv", ["a1", "a2", "a3"]), ("part-1.csv", ["b1", "b2"])]:
+        with open(os.path.join(folder, name), "w") as fh:
+            fh.write("v\n" + "\n".join(rows) + "\n")
+    got = read_csv_export(spark, folder, multi_line=False).orderBy("line_no").collect()
+    assert [(r.line_no, r.v) for r in got] == [(1, "a1"), (2, "a2"), (3, "a3"), (4, "b1"), (5, "b2")]
