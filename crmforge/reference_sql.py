@@ -798,3 +798,56 @@ def _entity_counts() -> str:
 
 
 CANONICAL_ENTITY_COUNTS = _entity_counts()
+
+
+# ------------------------------------------------------------------ whole-run reports
+
+def _profile() -> str:
+    stats = _per_column(_stats)
+    types = _per_column(_inferred)
+    samples = _per_column(_samples)
+    positions = ", ".join(f"('{t}', '{c}', {i + 1})" for t, cols in EXPORT_COLUMNS.items()
+                          for i, c in enumerate(cols))
+    return (with_(*[scanned(t) for t in TABLES], f"st AS ({stats})", f"ty AS ({types})",
+                  f"sa AS ({samples})",
+                  f"pos AS (SELECT * FROM (VALUES {positions}) AS p(\"table\", \"column\", position))")
+            + """SELECT st."table", st."column", st.rows, st.distinct_count, st.distinct_pct, st.null_pct,
+       ty.inferred_type,
+       coalesce((SELECT list(value ORDER BY rank) FROM sa
+                 WHERE sa."table" = st."table" AND sa."column" = st."column"), []::VARCHAR[]) AS samples
+FROM st JOIN ty USING ("table", "column") JOIN pos USING ("table", "column")""")
+
+
+EXPORT_PROFILES = _profile()
+
+ENTITY_ROWS_WRITTEN = CANONICAL_ENTITY_COUNTS
+
+VALIDATION_REPORT_COUNTS = f"""
+SELECT 0::BIGINT AS errors, count(*)::BIGINT AS warnings, false AS has_errors
+FROM ({EXPORT_ISSUES})"""
+
+RUN_SUMMARY = f"""
+SELECT (SELECT sum(rows) FROM ({CANONICAL_ENTITY_COUNTS}))::BIGINT AS entities_total,
+       {len(TABLES)}::BIGINT AS files_processed, 0::BIGINT AS errors,
+       (SELECT count(*) FROM ({EXPORT_ISSUES}))::BIGINT AS warnings, false AS critical"""
+
+_TABLE_LIST = ", ".join(f"'{t}'" for t in TABLES)
+
+NORMALIZED_HEADERS = f"""
+WITH cols AS (
+  SELECT table_name AS "table", column_name AS "column", ordinal_position::BIGINT AS position,
+         regexp_replace(replace(lower(column_name), ' ', '_'), '[^a-z0-9_]', '', 'g') AS base
+  FROM information_schema.columns WHERE table_name IN ({_TABLE_LIST}))
+SELECT "table", "column", position,
+       CASE WHEN row_number() OVER (PARTITION BY "table", base ORDER BY position) = 1 THEN base
+            ELSE base || '_' || row_number() OVER (PARTITION BY "table", base ORDER BY position) END
+           AS normalized
+FROM cols"""
+
+FILE_INVENTORY = f"""
+WITH cols AS (
+  SELECT table_name AS "table", list(column_name ORDER BY ordinal_position) AS column_names
+  FROM information_schema.columns WHERE table_name IN ({_TABLE_LIST}) GROUP BY table_name),
+sizes AS ({" UNION ALL ".join(f"SELECT '{t}' AS \"table\", count(*)::BIGINT AS rows FROM {t}" for t in TABLES)})
+SELECT "table", column_names, len(column_names)::BIGINT AS columns, rows, CAST(NULL AS VARCHAR) AS error
+FROM cols JOIN sizes USING ("table")"""

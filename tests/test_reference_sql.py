@@ -74,6 +74,12 @@ PAIRS = {
     "outreach": (jobs.resolve_outreach_records, R.RESOLVED_OUTREACH),
     "product sales": (jobs.resolve_product_sale_records, R.RESOLVED_PRODUCT_SALES),
     "entity counts": (jobs.build_and_write, R.CANONICAL_ENTITY_COUNTS),
+    "export profiles": (jobs.profile_all_exports, R.EXPORT_PROFILES),
+    "rows written": (jobs.write_entities_as_json, R.ENTITY_ROWS_WRITTEN),
+    "validation report": (jobs.write_issue_report, R.VALIDATION_REPORT_COUNTS),
+    "run summary": (jobs.summarize_run, R.RUN_SUMMARY),
+    "normalized headers": (jobs.normalize_export_headers, R.NORMALIZED_HEADERS),
+    "file inventory": (jobs.file_inventory, R.FILE_INVENTORY),
 }
 
 TABLE_SETS = ["sf0.001", "odd"]
