@@ -43,6 +43,12 @@ DATE_LAYOUTS = [
 ]
 
 
+# Every accepted layout starts this way (after leading spaces): 1-4 digits
+# and a separator, or a month abbreviation, a space and a digit.  Text that
+# fails this cheap test cannot parse, so it can skip the full parser.
+DATE_HINT = r"^\s*(\d{1,4}[-/ ]|[A-Za-z]{3} \d)"
+
+
 def sql_text(s: str) -> str:
     """A Spark SQL string literal holding ``s`` exactly."""
     return "'" + s.replace("\\", "\\\\").replace("'", "\\'") + "'"
@@ -120,6 +126,11 @@ def timestamp_sql(e: str) -> str:
     return f"try_element_at(transform(array({parts}), _ts_parts -> CASE WHEN {ok} THEN {ts} END), 1)"
 
 
+def may_be_timestamp(c: ColumnOrName) -> Column:
+    """False for text that no accepted layout can read; a cheap guard before ``clean_timestamp``."""
+    return F.expr(f"{_name(c)} RLIKE {sql_text(DATE_HINT)}")
+
+
 def _name(c: ColumnOrName) -> str:
     if isinstance(c, str):
         return c

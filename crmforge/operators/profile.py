@@ -69,7 +69,8 @@ def column_statistics(exports: dict[str, DataFrame], order: str = ORDER) -> Data
         F.bool_and(F.when(v.isNotNull(), v.rlike(INT_TEXT))).alias("all_int"),
         F.bool_and(F.when(v.isNotNull(), C.is_number_text("value"))).alias("all_number"),
         F.bool_and(F.when(v.isNotNull(), F.lower(v).isin("true", "false"))).alias("all_bool"),
-        F.bool_or(F.when(v.isNotNull(), C.clean_timestamp("value").isNotNull())).alias("any_date"))
+        F.bool_or(F.when(v.isNotNull() & C.may_be_timestamp("value"),
+                         C.clean_timestamp("value").isNotNull())).alias("any_date"))
     cat = column_catalog(exports, order).join(table_rows(exports), "table")
     s = cat.join(stats, ["table", "column"], "left")
     rows = F.col("rows")
