@@ -24,6 +24,7 @@ from crmforge.operators.mapping import (cast_columns, coerce_by_rule, drop_blank
 from crmforge.operators.model import CLIENT_MODEL, conform_to_model as conform
 from crmforge.plans import canonical as K
 from crmforge.plans import derive as D
+from crmforge.plans import engagement as G
 from crmforge.plans import resolve as R
 from crmforge.session import shared_folder
 from crmforge.sinks import writers as W
@@ -595,6 +596,13 @@ def resolve_product_line_records(spark: SparkSession, folder: str) -> DataFrame:
         "total_price", "tax")
 
 
+def client_visit_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per client: bookings by outcome, first and last attended visit, payments and days since the last visit."""
+    p = _Parents(spark, folder)
+    payments = R.resolve_payments(p.mapped("payment"), p.clients, p.businesses, BUSINESS_NAME)
+    return G.client_visit_summary(p.clients, p.appointments, payments, AS_OF)
+
+
 # ---------------------------------------------------------------- whole run and sinks
 
 def build_and_write(spark: SparkSession, folder: str) -> DataFrame:

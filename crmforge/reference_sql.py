@@ -851,3 +851,29 @@ WITH cols AS (
 sizes AS ({" UNION ALL ".join(f"SELECT '{t}' AS \"table\", count(*)::BIGINT AS rows FROM {t}" for t in TABLES)})
 SELECT "table", column_names, len(column_names)::BIGINT AS columns, rows, CAST(NULL AS VARCHAR) AS error
 FROM cols JOIN sizes USING ("table")"""
+
+
+# ------------------------------------------------------------------ engagement
+
+CLIENT_VISIT_SUMMARY = f"""
+WITH c AS ({RESOLVED_CLIENTS}),
+a AS ({RESOLVED_APPOINTMENTS}),
+p AS ({RESOLVED_PAYMENTS}),
+v AS (SELECT client_source_id AS source_id, count(*) AS booked_services,
+             count(*) FILTER (lower(trim(status)) IN ('final', 'arrived')) AS attended_services,
+             count(*) FILTER (lower(trim(status)) = 'cancelled') AS cancelled_services,
+             count(*) FILTER (lower(trim(status)) = 'no_show') AS no_show_services,
+             min(scheduled_at) FILTER (lower(trim(status)) IN ('final', 'arrived')) AS first_visit_at,
+             max(scheduled_at) FILTER (lower(trim(status)) IN ('final', 'arrived')) AS last_visit_at
+      FROM a WHERE client_resolved GROUP BY client_source_id),
+pay AS (SELECT client_source_id AS source_id, count(*) AS payments, sum(amount) AS paid_total
+        FROM p WHERE client_resolved GROUP BY client_source_id)
+SELECT c.source_id, c.full_name,
+       coalesce(v.booked_services, 0)::BIGINT AS booked_services,
+       coalesce(v.attended_services, 0)::BIGINT AS attended_services,
+       coalesce(v.cancelled_services, 0)::BIGINT AS cancelled_services,
+       coalesce(v.no_show_services, 0)::BIGINT AS no_show_services,
+       v.first_visit_at, v.last_visit_at,
+       coalesce(pay.payments, 0)::BIGINT AS payments, coalesce(pay.paid_total, 0.0) AS paid_total,
+       date_diff('day', CAST(v.last_visit_at AS DATE), DATE '2025-01-01')::BIGINT AS days_since_last_visit
+FROM c LEFT JOIN v USING (source_id) LEFT JOIN pay USING (source_id)"""

@@ -80,6 +80,7 @@ PAIRS = {
     "run summary": (jobs.summarize_run, R.RUN_SUMMARY),
     "normalized headers": (jobs.normalize_export_headers, R.NORMALIZED_HEADERS),
     "file inventory": (jobs.file_inventory, R.FILE_INVENTORY),
+    "visit summary": (jobs.client_visit_summary, R.CLIENT_VISIT_SUMMARY),
 }
 
 TABLE_SETS = ["sf0.001", "odd"]

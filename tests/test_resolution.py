@@ -117,3 +117,25 @@ def test_rows_are_kept_resolved_or_dropped(spark, data_dir):
     linked = jobs.link_purchase_keys(spark, folder).count()
     orphans = jobs.purchase_orphans(spark, folder).count()
     assert derived == linked + orphans
+
+
+def test_client_visit_summary(spark):
+    from datetime import datetime as dt
+
+    from crmforge.plans.engagement import client_visit_summary
+    clients = spark.createDataFrame([("c1", "Ana Lima"), ("c2", "Bo Chen")], "source_id string, full_name string")
+    appointments = spark.createDataFrame(
+        [("c1", True, "FINAL ", dt(2024, 12, 1, 10)), ("c1", True, "arrived", dt(2024, 6, 1, 9)),
+         ("c1", True, "cancelled", dt(2024, 12, 20)), ("c1", True, "no_show", None),
+         ("x9", False, "final", dt(2024, 1, 1)), ("c1", True, None, dt(2024, 12, 30))],
+        "client_source_id string, client_resolved boolean, status string, scheduled_at timestamp_ntz")
+    payments = spark.createDataFrame([("c1", True, 100.0), ("c1", True, -40.0), ("c2", False, 5.0)],
+                                     "client_source_id string, client_resolved boolean, amount double")
+    got = {r.source_id: r for r in client_visit_summary(clients, appointments, payments,
+                                                        dt(2025, 1, 1)).collect()}
+    a = got["c1"]
+    assert (a.booked_services, a.attended_services, a.cancelled_services, a.no_show_services) == (5, 2, 1, 1)
+    assert (a.first_visit_at, a.last_visit_at) == (dt(2024, 6, 1, 9), dt(2024, 12, 1, 10))
+    assert (a.payments, a.paid_total, a.days_since_last_visit) == (2, 60.0, 31)
+    b = got["c2"]
+    assert (b.booked_services, b.payments, b.paid_total, b.last_visit_at, b.days_since_last_visit) == (0, 0, 0.0, None, None)
