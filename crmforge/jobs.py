@@ -603,6 +603,12 @@ def client_visit_summary(spark: SparkSession, folder: str) -> DataFrame:
     return G.client_visit_summary(p.clients, p.appointments, payments, AS_OF)
 
 
+def lapsed_clients(spark: SparkSession, folder: str, min_days: int = 180) -> DataFrame:
+    """Clients with two or more attended visits and none in the last ``min_days`` days."""
+    p = _Parents(spark, folder)
+    return G.lapsed_clients(p.clients, p.appointments, AS_OF, min_days)
+
+
 # ---------------------------------------------------------------- whole run and sinks
 
 def build_and_write(spark: SparkSession, folder: str) -> DataFrame:

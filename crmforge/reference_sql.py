@@ -877,3 +877,21 @@ SELECT c.source_id, c.full_name,
        coalesce(pay.payments, 0)::BIGINT AS payments, coalesce(pay.paid_total, 0.0) AS paid_total,
        date_diff('day', CAST(v.last_visit_at AS DATE), DATE '2025-01-01')::BIGINT AS days_since_last_visit
 FROM c LEFT JOIN v USING (source_id) LEFT JOIN pay USING (source_id)"""
+
+LAPSED_CLIENTS = with_(*tables("appointment_services", "client_records", "staff_records"), *APPOINTMENTS) + f"""
+, a AS (SELECT booking_key, client_id, service_id, staff_id, line_no,
+               coalesce({ts('start_at')}, {ts('start_on')}) AS scheduled_at
+        FROM appt
+        WHERE client_id IN (SELECT client_record_id FROM cli)
+          AND lower(trim(appointment_state)) IN ('final', 'arrived')),
+per AS (SELECT client_id AS source_id, count(*) AS attended_services, max(scheduled_at) AS last_visit_at,
+               arg_max({{'service_id': service_id, 'professional': staff_id}}, (scheduled_at, line_no))
+                   FILTER (scheduled_at IS NOT NULL) AS last
+        FROM a GROUP BY client_id)
+SELECT p.source_id, {full_name('c.first_name', 'c.last_name')} AS full_name,
+       p.attended_services::BIGINT AS attended_services, p.last_visit_at,
+       date_diff('day', CAST(p.last_visit_at AS DATE), DATE '2025-01-01')::BIGINT AS days_since_last_visit,
+       p.last.service_id AS last_service_id, p.last.professional AS last_professional_source_id
+FROM per p JOIN cli c ON c.client_record_id = p.source_id
+WHERE p.attended_services >= 2
+  AND date_diff('day', CAST(p.last_visit_at AS DATE), DATE '2025-01-01') > 180"""

@@ -81,6 +81,7 @@ PAIRS = {
     "normalized headers": (jobs.normalize_export_headers, R.NORMALIZED_HEADERS),
     "file inventory": (jobs.file_inventory, R.FILE_INVENTORY),
     "visit summary": (jobs.client_visit_summary, R.CLIENT_VISIT_SUMMARY),
+    "lapsed clients": (jobs.lapsed_clients, R.LAPSED_CLIENTS),
 }
 
 TABLE_SETS = ["sf0.001", "odd"]
