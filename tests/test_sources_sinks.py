@@ -115,3 +115,44 @@ def test_csv_numbering_across_part_files(spark):
             fh.write("v\n" + "\n".join(rows) + "\n")
     got = read_csv_export(spark, folder, multi_line=False).orderBy("line_no").collect()
     assert [(r.line_no, r.v) for r in got] == [(1, "a1"), (2, "a2"), (3, "a3"), (4, "b1"), (5, "b2")]
+
+
+def test_csv_exports_with_crm_headers_give_the_same_model(spark, data_dir):
+    """The test tables written as CSV under the CRM's own header names resolve the same entities."""
+    from crmforge.sources.exports import EXPORT_TABLES, read_parquet_export
+
+    source = os.path.join(data_dir, "sf0.001")
+    folder = tempfile.mkdtemp(prefix="crmforge-crm-csv-")
+    for table in EXPORT_TABLES:
+        spec = next(e for e in MED_SPA_SPEC.exports if e.tables[0] == table)
+        crm_names = {}
+        for fld in spec.fields:
+            if fld.headers[0] not in crm_names:
+                crm_names[fld.headers[0]] = fld.headers[-1]
+        df = read_parquet_export(spark, os.path.join(source, f"{table}.parquet")).orderBy("line_no")
+        renamed = df.drop("line_no").toDF(*[crm_names.get(c, c) for c in df.columns if c != "line_no"])
+        (renamed.write.option("header", True).option("escape", '"')
+         .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+         .csv(os.path.join(folder, f"{table}.csv")))
+    as_of = datetime(2025, 1, 1)
+    from_parquet = build_canonical_model(scan_exports(spark, source), MED_SPA_SPEC, "Test Spa", as_of)
+    from_csv = build_canonical_model(scan_exports(spark, folder, fmt="csv"), MED_SPA_SPEC, "Test Spa", as_of)
+
+    def keys(model):
+        from collections import Counter
+        from pyspark.sql import functions as F
+        parts = []
+        for entity, df in model.entities.items():
+            # Placeholder parents are built from the line number, which CSV counts from 1.
+            resolved = F.col("parent_resolved") if "parent_resolved" in df.columns else F.lit(True)
+            parts.append(df.select(F.lit(entity).alias("entity"),
+                                   F.when(resolved, F.col("source_id")).alias("source_id"),
+                                   F.when(resolved, F.col("id")).alias("id")))
+        union = parts[0]
+        for part in parts[1:]:
+            union = union.unionByName(part)
+        return Counter(tuple(r) for r in union.collect())
+
+    assert keys(from_csv) == keys(from_parquet)
+    from_parquet.release()
+    from_csv.release()
