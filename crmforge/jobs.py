@@ -25,6 +25,7 @@ from crmforge.operators.model import CLIENT_MODEL, conform_to_model as conform
 from crmforge.plans import canonical as K
 from crmforge.plans import derive as D
 from crmforge.plans import engagement as G
+from crmforge.plans.profiling import write_first_rows, write_profile
 from crmforge.plans import resolve as R
 from crmforge.session import shared_folder
 from crmforge.sinks import writers as W
@@ -460,13 +461,23 @@ def infer_export_types(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sample_export_values(spark: SparkSession, folder: str) -> DataFrame:
-    """Per export column: the first three non-null values, cut to 100 characters."""
-    return P.column_samples(_read(spark, folder, *EXPORT_TABLES))
+    """Per export column: the first three non-null values, cut to 100 characters.
+
+    Each table's first five rows are written alongside, to a fresh shared folder.
+    """
+    exports = _read(spark, folder, *EXPORT_TABLES)
+    write_first_rows(exports, shared_folder(spark, "first-rows"))
+    return P.column_samples(exports)
 
 
 def profile_all_exports(spark: SparkSession, folder: str) -> DataFrame:
-    """The whole profile: shares, inferred type and sample values per export column."""
-    return P.profile_exports(_read(spark, folder, *EXPORT_TABLES)).drop("position")
+    """The whole profiling run, written to a fresh shared folder; returns the column profile.
+
+    The folder also lists every table with its rows and columns (an unreadable
+    one as an error row) and holds each table's first rows.
+    """
+    profile = write_profile(spark, folder, shared_folder(spark, "profile"))
+    return profile.orderBy("table", "position").drop("position")
 
 
 # ---------------------------------------------------------------- derivations

@@ -14,6 +14,8 @@ from typing import Iterable, Optional
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql.utils import AnalysisException
 
 from crmforge.functions.cleanse import sql_text
@@ -120,8 +122,9 @@ def scan_exports(spark: SparkSession, folder: str,
                 loaded[table] = read_parquet_export(spark, path)
             else:
                 loaded[table] = read_csv_export(spark, path, **csv_options)
-        except (AnalysisException, ValueError) as exc:
-            log.warning("skipping export %s: %s", table, exc)
+        except (AnalysisException, ValueError, Py4JJavaError, PySparkException) as exc:
+            # Missing, unreadable or corrupt: skip this export and keep the others.
+            log.warning("skipping export %s: %s", table, str(exc).splitlines()[0][:500])
     if not loaded:
         raise NoExportsLoaded(f"no export could be read from {folder}")
     return loaded

@@ -156,3 +156,23 @@ def test_csv_exports_with_crm_headers_give_the_same_model(spark, data_dir):
     assert keys(from_csv) == keys(from_parquet)
     from_parquet.release()
     from_csv.release()
+
+
+def test_profile_run_lists_a_broken_file_and_goes_on(spark, data_dir):
+    from crmforge.plans.profiling import write_profile
+
+    folder = tempfile.mkdtemp(prefix="crmforge-profile-in-")
+    spark.read.parquet(os.path.join(data_dir, "sf0.001", "locations.parquet")) \
+        .write.parquet(os.path.join(folder, "locations.parquet"))
+    # Made-up corrupt file for the test: text that is not Parquet.
+    with open(os.path.join(folder, "broken.parquet"), "w") as fh:
+        fh.write("this is not a parquet file\n")
+    out = tempfile.mkdtemp(prefix="crmforge-profile-out-")
+    columns = write_profile(spark, folder, out, ["locations", "broken"])
+    assert {r.table for r in columns.collect()} == {"locations"}
+    listing = {r.table: r for r in spark.read.json(os.path.join(out, "tables")).collect()}
+    assert listing["broken"].error and listing["broken"].rows is None
+    assert listing["locations"].error is None and listing["locations"].columns == 6
+    first = spark.read.json(os.path.join(out, "first_rows", "locations")).orderBy("line_no").collect()
+    lines = spark.read.parquet(os.path.join(folder, "locations.parquet")).orderBy("line_no").limit(5).collect()
+    assert [r.line_no for r in first] == [r.line_no for r in lines]
