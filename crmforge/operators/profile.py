@@ -111,8 +111,17 @@ def column_samples(exports: dict[str, DataFrame], order: str = ORDER,
 
 
 def first_rows(df: DataFrame, n: int = 5, order: str = ORDER) -> DataFrame:
-    """The table's first ``n`` rows in export order (a distributed top-n)."""
-    return df.orderBy(order).limit(n)
+    """The table's first ``n`` rows in export order.
+
+    The cut-off is found from the order column alone (a top-n over one
+    column), then only rows up to it are read in full.  As a literal, the
+    cut-off reaches the file scan, so Parquet skips every row group past it
+    instead of reading whole tables for a few rows.
+    """
+    cut = df.select(order).orderBy(order).limit(n).agg(F.max(order)).first()[0]
+    if cut is None:
+        return df.limit(0)
+    return df.filter(F.col(order) <= F.lit(cut)).orderBy(order).limit(n)
 
 
 def profile_exports(exports: dict[str, DataFrame], order: str = ORDER) -> DataFrame:
