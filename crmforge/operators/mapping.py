@@ -17,11 +17,19 @@ SUMMARY_CELL = "All"
 
 
 def summary_row_line(df: DataFrame, order: str = ORDER) -> Column:
-    """Scalar subquery: the first row's order value when its first cell is 'All', else null."""
+    """The first row's order value when its first cell is 'All', else null, as a literal.
+
+    Two small reads instead of a scan of whole columns: the smallest order
+    value (one column), then the first cell of that one row, whose literal
+    filter reaches the file scan so Parquet reads a single row group.
+    """
     first_col = value_columns(df, order)[0]
-    return (df.agg(F.when(F.min_by(F.col(quoted(first_col)), F.col(order)) == F.lit(SUMMARY_CELL),
-                          F.min(order)).alias("_line"))
-            .scalar())
+    first = df.agg(F.min(order)).first()[0]
+    if first is not None:
+        row = df.filter(F.col(order) == F.lit(first)).select(quoted(first_col)).first()
+        if row is not None and row[0] == SUMMARY_CELL:
+            return F.lit(first).cast(dict(df.dtypes)[order])
+    return F.lit(None).cast(dict(df.dtypes)[order])
 
 
 def drop_summary_row(df: DataFrame, order: str = ORDER) -> DataFrame:
