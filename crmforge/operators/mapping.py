@@ -32,6 +32,32 @@ def summary_row_line(df: DataFrame, order: str = ORDER) -> Column:
     return F.lit(None).cast(dict(df.dtypes)[order])
 
 
+def summary_row_lines(tables: dict[str, DataFrame], order: str = ORDER) -> dict[str, Optional[int]]:
+    """``summary_row_line`` for many tables in two small jobs: their first lines, then their first cells."""
+    tables = {t: df for t, df in tables.items() if value_columns(df, order)}
+    if not tables:
+        return {}
+    firsts = None
+    for t, df in tables.items():
+        part = df.agg(F.min(order).cast("long").alias("line")).select(F.lit(t).alias("t"), "line")
+        firsts = part if firsts is None else firsts.unionByName(part)
+    first = {r.t: r.line for r in firsts.collect()}
+    cells = None
+    for t, df in tables.items():
+        if first.get(t) is None:
+            continue
+        part = (df.filter(F.col(order) == F.lit(first[t]))
+                .select(F.lit(t).alias("t"), F.col(quoted(value_columns(df, order)[0])).cast("string").alias("c")))
+        cells = part if cells is None else cells.unionByName(part)
+    opening = {r.t for r in cells.collect() if r.c == SUMMARY_CELL} if cells is not None else set()
+    return {t: (first[t] if t in opening else None) for t in tables}
+
+
+def drop_line(df: DataFrame, line: Optional[int], order: str = ORDER) -> DataFrame:
+    """The table without the row at ``line`` (unchanged when ``line`` is None)."""
+    return df if line is None else df.filter(F.col(order) != F.lit(line))
+
+
 def drop_summary_row(df: DataFrame, order: str = ORDER) -> DataFrame:
     """Drop the export's opening totals row.
 
@@ -112,10 +138,15 @@ def coerce_by_rule(df: DataFrame, rules: tuple[Rule, ...], order: str = ORDER) -
     return df.withColumns(changes) if changes else df
 
 
-def map_and_clean(df: DataFrame, export: ExportSpec, order: str = ORDER) -> DataFrame:
-    """drop_summary_row, map_fields and coerce_by_rule in one chain."""
-    return coerce_by_rule(map_fields(drop_summary_row(df, order), export, order),
-                          export.rules, order)
+def map_and_clean(df: DataFrame, export: ExportSpec, order: str = ORDER,
+                  summary_line: Optional[int] = -1) -> DataFrame:
+    """drop_summary_row, map_fields and coerce_by_rule in one chain.
+
+    ``summary_line`` passes an opening totals row found beforehand (None when
+    there is none); by default it is looked up here.
+    """
+    body = drop_summary_row(df, order) if summary_line == -1 else drop_line(df, summary_line, order)
+    return coerce_by_rule(map_fields(body, export, order), export.rules, order)
 
 
 # Casts by a column-to-type map: text that does not convert becomes null.

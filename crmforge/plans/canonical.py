@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crmforge.operators.keys import crosswalk
-from crmforge.operators.mapping import map_and_clean, map_fields
+from crmforge.operators.mapping import map_and_clean, map_fields, summary_row_lines
 from crmforge.operators.quality import validate_table, validation_report
 from crmforge.plans import derive as D
 from crmforge.plans import resolve as R
@@ -37,31 +37,33 @@ def _empty_like(spark: SparkSession, export_spec) -> DataFrame:
     return spark.createDataFrame([], cols)
 
 
-def mapped_exports(exports: dict[str, DataFrame], spec: SourceSpec) -> dict[str, DataFrame]:
+def mapped_exports(exports: dict[str, DataFrame], spec: SourceSpec,
+                   lines: Optional[dict] = None) -> dict[str, DataFrame]:
     """Every spec export mapped and cleaned; an export that did not load gives an empty table.
 
     Entity and derivation exports are always present so the derivations can
     run; report exports appear only when their table was loaded.
     """
     spark = next(iter(exports.values())).sparkSession
+    lines = summary_row_lines(exports) if lines is None else lines
     out: dict[str, DataFrame] = {}
     for e in spec.exports:
         table = next((t for t in e.tables if t in exports), None)
         if table is not None:
-            out[e.name] = map_and_clean(exports[table], e)
+            out[e.name] = map_and_clean(exports[table], e, summary_line=lines.get(table))
         elif e.kind != "report":
             out[e.name] = _empty_like(spark, e)
     return out
 
 
-def stage_report_tables(exports: dict[str, DataFrame], spec: SourceSpec) -> dict[str, DataFrame]:
+def stage_report_tables(exports: dict[str, DataFrame], spec: SourceSpec,
+                        lines: Optional[dict] = None) -> dict[str, DataFrame]:
     """The non-entity exports mapped and cleaned, kept as output tables (figures are imported as is)."""
-    out = {}
-    for e in spec.report_exports:
-        table = next((t for t in e.tables if t in exports), None)
-        if table is not None:
-            out[e.name] = map_and_clean(exports[table], e)
-    return out
+    found = {e.name: next((t for t in e.tables if t in exports), None) for e in spec.report_exports}
+    if lines is None:
+        lines = summary_row_lines({t: exports[t] for t in found.values() if t is not None})
+    return {e.name: map_and_clean(exports[found[e.name]], e, summary_line=lines.get(found[e.name]))
+            for e in spec.report_exports if found[e.name] is not None}
 
 
 def client_package_check_rows(purchases: DataFrame) -> DataFrame:
@@ -134,7 +136,8 @@ def build_canonical_model(exports: dict[str, DataFrame], spec: SourceSpec, busin
         return df
 
     ns = business_name
-    mapped = mapped_exports(exports, spec)
+    opening_rows = summary_row_lines(exports)
+    mapped = mapped_exports(exports, spec, opening_rows)
     line_items = keep(mapped["detailed_line_item"])
     businesses = keep(R.resolve_businesses(mapped["business"], ns))
     clients = keep(R.resolve_clients(mapped["client"], businesses, ns))
@@ -167,7 +170,7 @@ def build_canonical_model(exports: dict[str, DataFrame], spec: SourceSpec, busin
         part = crosswalk(df, name)
         xwalk = part if xwalk is None else xwalk.unionByName(part)
     issues = validate_exports(mapped, purchases, spec, strict)
-    reports = stage_report_tables(exports, spec)
+    reports = stage_report_tables(exports, spec, opening_rows)
     return CanonicalModel(entities, issues, xwalk, reports, sorted(exports), cached)
 
 
