@@ -651,8 +651,11 @@ def summarize_run(spark: SparkSession, folder: str) -> DataFrame:
     """Run summary: total canonical rows, inputs loaded, errors, warnings, critical flag."""
     model = _model(spark, folder)
     summary = model.summary()
-    W.write_table(summary, shared_folder(spark, "summary"), "json")
-    return summary
+    rows = summary.collect()
+    model.release()
+    out = spark.createDataFrame(rows, summary.schema)
+    W.write_table(out, shared_folder(spark, "summary"), "json")
+    return out
 
 
 def staged_report_tables(spark: SparkSession, folder: str) -> DataFrame:

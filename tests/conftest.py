@@ -23,7 +23,7 @@ def data_dir() -> str:
 def spark():
     scratch = tempfile.mkdtemp(prefix="crmforge-tests-")
     session = get_session("local[4]", shuffle_partitions=4,
-                          **{"spark.checkpoint.dir": scratch,
+                          **{"spark.checkpoint.dir": scratch, "spark.driver.memory": "4g",
                              "spark.ui.showConsoleProgress": "false"})
     yield session
     session.stop()
