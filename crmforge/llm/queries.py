@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crmforge.llm import bpe, chat, decontaminate, line_templates, near_duplicates, quality_rules, shards, warc
+from crmforge.llm import bpe, chat, decontaminate, language_model, line_templates, near_duplicates, quality_rules, shards, suffix_repeats, warc
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
 
@@ -49,6 +49,12 @@ def documents_without_boilerplate(spark: SparkSession, folder: str) -> DataFrame
     return cleaned.select("doc_id", names["n_lines"], names["n_dropped"], "text")
 
 
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without the passages that an earlier one holds."""
+    kept = suffix_repeats.drop_repeated_bytes(_table(spark, folder, "documents"))
+    return kept.select(F.col("id").alias("doc_id"), "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def sharded_documents(spark: SparkSession, folder: str) -> DataFrame:
     """All documents in 16 shards of near-equal bytes, equal texts together."""
     dealt = shards.shard_documents(_table(spark, folder, "documents").select("doc_id", "text"))
@@ -71,6 +77,13 @@ def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
                          (F.size(names["hits"]) > 0).alias("contaminated"), F.size(names["near_items"]).cast("long").alias("n_near_items"))
 
 
+def scored_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's probability under a model trained on four fifths of them."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 1
+    scored = language_model.score_documents(_table(spark, folder, "documents"), held_out)
+    return scored.withColumnRenamed("id", "doc_id")
+
+
 def judged_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The counts behind the quality rules and the verdict on every document."""
     judged, names = quality_rules.judge_documents(_table(spark, folder, "documents").select("doc_id", "text", "lang", "source"))

@@ -27,7 +27,7 @@ WHITE_SPACE[[0x20, *range(0x09, 0x0E)]] = False
 ALPHANUMERIC = np.zeros(256, dtype=bool)
 ALPHANUMERIC[0x30:0x3A] = ALPHANUMERIC[0x61:0x7B] = ALPHANUMERIC[0x80:] = True
 
-_BYTE_CODE = np.random.default_rng(20240117).integers(1, 1 << 63, 256, dtype=np.uint64)
+BYTE_CODE = np.random.default_rng(20240117).integers(1, 1 << 63, 256, dtype=np.uint64)
 _BASE = 0x9E3779B97F4A7C15
 _powers = (np.ones(1, dtype=np.uint64), np.ones(1, dtype=np.uint64))
 
@@ -41,7 +41,7 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(32))
 
 
-def _base_powers(n: int) -> tuple[np.ndarray, np.ndarray]:
+def base_powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of the hash base and of its inverse modulo 2**64, at least n of each."""
     global _powers
     if len(_powers[0]) < n:
@@ -104,9 +104,9 @@ def split_words(data: np.ndarray, offsets: np.ndarray, letters: np.ndarray = WHI
     starts[edge] = inside[edge]
     ends[edge - 1] = inside[edge - 1]
     start, end = np.flatnonzero(starts), np.flatnonzero(ends) + 1
-    powers, inverse = _base_powers(n + 1)
+    powers, inverse = base_powers(n + 1)
     total = np.zeros(n + 1, dtype=np.uint64)
-    np.cumsum(_BYTE_CODE[data] * powers[:n], out=total[1:])
+    np.cumsum(BYTE_CODE[data] * powers[:n], out=total[1:])
     hashes = mix((total[end] - total[start]) * inverse[start])
     return Words(start, end, hashes, np.searchsorted(start, offsets))
 
