@@ -1,7 +1,7 @@
 """Remove byte strings that an earlier document already holds, by sorting suffixes.
 
 Suffixes with equal beginnings must meet in one task.  Every 50-byte window
-names an anchor, the 16-byte string inside it with the least hash, so equal
+names an anchor, the 20-byte string inside it with the least hash, so equal
 windows name the same one.  Consecutive windows with a common anchor travel as one
 run of text.  Anchors found in one document only can't belong to a repeat and are
 filtered out first.
@@ -15,6 +15,7 @@ names cover a whole window.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -25,13 +26,28 @@ from crmforge.llm.arrow_groups import consecutive_groups
 from crmforge.llm.storage import written
 from crmforge.llm.words import BYTE_CODE, base_powers, free_name, mix, text_blocks
 
-WINDOW, ANCHOR = 50, 16
+WINDOW, ANCHOR = 50, 20
 # The filter of shared anchors: rows of 4096 bytes, 32 MB at any size of the data.
 FILTER_ROWS = 1 << 13
 FILTER_BITS = FILTER_ROWS << 15
 SORT_BYTES = 1 << 20
 
 
+def _names(s: np.ndarray, at: np.ndarray, base: int) -> tuple[np.ndarray, int]:
+    """Order-preserving names, from 0, of the triples that start at ``at``, and how many differ."""
+    if base**3 <= 1 << 22:
+        key = (s[at] * base + s[at + 1]) * base + s[at + 2]
+        held = np.zeros(base**3, dtype=bool)
+        held[key] = True
+        name = np.cumsum(held)
+        return name[key] - 1, int(name[-1])
+    pair = s[at] * base + s[at + 1]
+    if base >= 2_000_000:
+        pair = np.unique(pair, return_inverse=True)[1]
+    triples, names = np.unique(pair * base + s[at + 2], return_inverse=True)
+    return names, len(triples)
+
+
 def suffix_order(text: np.ndarray, depth: int) -> np.ndarray:
     """Positions of ``text`` (positive integers) sorted by the ``depth`` symbols that follow at least.
 
@@ -43,18 +59,12 @@ def suffix_order(text: np.ndarray, depth: int) -> np.ndarray:
     s = np.concatenate([text.astype(np.int64), np.zeros(3, np.int64)])
     base = int(s.max()) + 1
     # With n = 1 modulo 3 an empty sample ends the first half, so that no triple runs into the second.
-    one, two = np.arange(1, n + (n % 3 == 1), 3), np.arange(2, n, 3)
-    sample = np.concatenate([one, two])
-    if base < 2_000_000:
-        triples, names = np.unique((s[sample] * base + s[sample + 1]) * base + s[sample + 2], return_inverse=True)
-    else:
-        _, pairs = np.unique(s[sample] * base + s[sample + 1], return_inverse=True)
-        triples, names = np.unique(pairs * base + s[sample + 2], return_inverse=True)
+    sample = np.concatenate([np.arange(1, n + (n % 3 == 1), 3), np.arange(2, n, 3)])
+    names, distinct = _names(s, sample, base)
     rank = np.zeros(n + 3, dtype=np.int64)
-    if len(triples) < len(sample) and depth > 3:
-        order = suffix_order(names + 1, -(-depth // 3))
-        rank[sample[order]] = np.arange(1, len(sample) + 1)
-        order = sample[order]
+    if distinct < len(sample) and depth > 3:
+        order = sample[suffix_order(names + 1, -(-depth // 3))]
+        rank[order] = np.arange(1, len(sample) + 1)
     else:
         rank[sample] = names + 1
         order = sample[np.argsort(names, kind="stable")]
@@ -65,10 +75,12 @@ def suffix_order(text: np.ndarray, depth: int) -> np.ndarray:
     sort = np.argsort(by_one, kind="stable")
     zero, by_one = zero[sort], by_one[sort]
     first, second = order[order % 3 == 1], order[order % 3 == 2]
-    place = np.arange(len(zero)) + np.searchsorted(s[first] * big + rank[first + 1], by_one)
-    # Against the other half the rank two symbols on decides; pairs of symbols get dense names first.
+    place = np.arange(len(zero)) + np.searchsorted(np.maximum.accumulate(s[first] * big + rank[first + 1]), by_one)
+    # Against the other half the rank two symbols on decides.
     both = np.concatenate([second, zero])
-    _, pair = np.unique(s[both] * base + s[both + 1], return_inverse=True)
+    pair = s[both] * base + s[both + 1]
+    if base * base * big >= 1 << 62:
+        pair = np.unique(pair, return_inverse=True)[1]
     key = pair * big + rank[both + 2]
     place += np.searchsorted(np.maximum.accumulate(key[:len(second)]), key[len(second):])
     place = np.maximum.accumulate(place - np.arange(len(zero))) + np.arange(len(zero))
@@ -85,7 +97,8 @@ def least_owner(texts: list[bytes], owners: np.ndarray) -> list[np.ndarray]:
     n = len(data) - WINDOW
     begin = np.cumsum(sizes) - sizes
     text_of = np.repeat(np.arange(len(texts)), sizes)
-    order = suffix_order(data[:n].astype(np.int64) + 1, WINDOW)
+    code = np.cumsum(np.bincount(data, minlength=256) > 0)
+    order = suffix_order(code[data[:n]], WINDOW)
     order = order[order + WINDOW <= (begin + sizes)[text_of[order]]]
     eight = np.lib.stride_tricks.as_strided(data, (n + WINDOW - 7, 8), (1, 1)).copy().view(np.uint64).ravel()
     new = np.zeros(len(order), dtype=bool)
@@ -100,11 +113,23 @@ def least_owner(texts: list[bytes], owners: np.ndarray) -> list[np.ndarray]:
     return [found[b:b + size - WINDOW + 1] for b, size in zip(begin, sizes, strict=True)]
 
 
-def _runs(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Runs of windows with a common anchor: first window, number of windows, anchor and text of each."""
+@dataclass
+class Runs:
+    """Runs of windows with a common anchor: first byte, windows, anchor, text and digest of each."""
+
+    start: np.ndarray
+    count: np.ndarray
+    anchor: np.ndarray
+    text: np.ndarray
+    digest: np.ndarray
+
+
+def _runs(data: np.ndarray, offsets: np.ndarray, bits: np.ndarray | None = None) -> Runs:
+    """The runs of a block, or only those whose anchor is in the filter ``bits``."""
     n = len(data) - WINDOW + 1
     if n <= 0:
-        return (np.zeros(0, np.int64),) * 2 + (np.zeros(0, np.uint64), np.zeros(0, np.int64))
+        none = np.zeros(0, dtype=np.int64)
+        return Runs(none, none, none.view(np.uint64), none, none.view(np.uint64))
     powers, inverse = base_powers(len(data) + 1)
     total = np.zeros(len(data) + 1, dtype=np.uint64)
     np.cumsum(BYTE_CODE[data] * powers[:len(data)], out=total[1:])
@@ -122,73 +147,110 @@ def _runs(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray
     start = np.flatnonzero(cut)
     count = np.diff(np.append(start, n))
     good = inside[start]
-    return start[good], count[good], least[start[good]], text_of[start[good]]
+    if bits is not None:
+        bit = (least[start] % np.uint64(FILTER_BITS)).astype(np.int64)
+        good &= (bits[bit >> 3] >> (bit & 7).astype(np.uint8) & 1).astype(bool)
+    start, count = start[good], count[good]
+    digest = mix((total[start + count + WINDOW - 1] - total[start]) * inverse[start] + count.astype(np.uint64))
+    return Runs(start, count, least[start], text_of[start], digest)
 
 
 def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Distinct anchors with the least and greatest document that has them."""
+    """Distinct anchors of each batch; ``texts`` is 2 where several of its texts have one, else 1."""
     for batch in batches:
-        ids = batch.column(0).to_numpy(zero_copy_only=False)
-        anchors, owners = [np.zeros(0, np.uint64)], [ids[:0]]
-        for lo, hi, data, offsets in text_blocks(batch.column(1)):
-            _, _, anchor, text = _runs(data, offsets)
-            anchors.append(anchor)
-            owners.append(ids[lo:hi][text])
-        anchor, owner = np.concatenate(anchors), np.concatenate(owners)
+        anchors, texts = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+        for lo, _, data, offsets in text_blocks(batch.column(0)):
+            runs = _runs(data, offsets)
+            anchors.append(runs.anchor)
+            texts.append(runs.text + lo)
+        anchor, text = np.concatenate(anchors), np.concatenate(texts)
         order = np.argsort(anchor)
-        anchor, owner = anchor[order], owner[order]
-        start = np.flatnonzero(np.concatenate([[True], anchor[1:] != anchor[:-1]])) if len(anchor) else np.zeros(0, np.int64)
-        low, high = (f.reduceat(owner, start) if len(start) else owner for f in (np.minimum, np.maximum))
-        yield pa.RecordBatch.from_arrays([pa.array(anchor[start].view(np.int64)), pa.array(low), pa.array(high)], names=["anchor", "low", "high"])
+        anchor, text = anchor[order], text[order]
+        start = np.flatnonzero(np.concatenate([[True], anchor[1:] != anchor[:-1]])) if len(anchor) else order
+        several = np.maximum.reduceat(text, start) > np.minimum.reduceat(text, start) if len(start) else start > 0
+        yield pa.RecordBatch.from_arrays([pa.array((anchor[start] % np.uint64(FILTER_BITS << 20)).astype(np.int64)),
+                                          pa.array(1 + several.astype(np.int32))], names=["anchor", "texts"])
 
 
-def _shared_runs(shared, with_text: bool):
-    """Runs whose anchor passes the filter, with their text or only a digest of it."""
+def _run_texts(shared):
+    """Distinct runs of each batch whose anchor passes the filter, with the range of their holders.
+
+    A passage that every document has so leaves a task once for each batch.
+    """
 
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits = shared.value
         for batch in batches:
-            for lo, hi, data, offsets in text_blocks(batch.column(2)):
-                start, count, anchor, text = _runs(data, offsets)
-                bit = (anchor % np.uint64(FILTER_BITS)).astype(np.int64)
-                held = np.flatnonzero(bits[bit >> 3] >> (bit & 7).astype(np.uint8) & 1)
-                start, count, anchor, text = start[held], count[held], anchor[held], text[held]
-                size = count + WINDOW - 1
+            ids = batch.column(0).to_numpy(zero_copy_only=False)
+            parts: list[tuple] = []
+            for lo, _, data, offsets in text_blocks(batch.column(1)):
+                runs = _runs(data, offsets, shared.value)
+                size = runs.count + WINDOW - 1
                 ends = np.concatenate([[0], np.cumsum(size)])
-                copied = data[np.arange(ends[-1]) + np.repeat(start - ends[:-1], size)]
-                runs = pa.Array.from_buffers(pa.binary(), len(start), [None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(copied)])
-                rows = pa.array(text)
-                columns = [pa.array(anchor.view(np.int64)), batch.column(0).slice(lo, hi - lo).take(rows), runs]
-                names = ["anchor", "id", "run"]
-                if not with_text:
-                    columns = [*columns, batch.column(1).slice(lo, hi - lo).take(rows), pa.array((start - offsets[text]).astype(np.int64))]
-                    names += ["row", "at"]
-                yield pa.RecordBatch.from_arrays(columns, names=names)
+                copied = data[np.arange(ends[-1]) + np.repeat(runs.start - ends[:-1], size)]
+                held = pa.Array.from_buffers(pa.binary(), len(size), [None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(copied)])
+                parts.append((runs.anchor, runs.digest, ids[runs.text + lo], held))
+            if not parts:
+                continue
+            anchor, digest, owner = (np.concatenate([p[k] for p in parts]) for k in range(3))
+            order = np.argsort(digest)
+            start = _first_of_equal(digest[order])
+            low, high = (f.reduceat(owner[order], start) if len(start) else owner for f in (np.minimum, np.maximum))
+            one = order[start]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(anchor[one].view(np.int64)), pa.array(digest[one].view(np.int64)), pa.array(low), pa.array(high),
+                 pa.chunked_array([p[3] for p in parts]).take(pa.array(one)).combine_chunks()], names=["anchor", "digest", "low", "high", "run"])
+
+    return found
+
+
+def _first_of_equal(values: np.ndarray) -> np.ndarray:
+    """Where each stretch of equal values begins."""
+    return np.flatnonzero(np.concatenate([[True], values[1:] != values[:-1]])) if len(values) else np.zeros(0, np.int64)
+
+
+def _run_places(shared):
+    """Where each run whose anchor passes the filter lies."""
+
+    def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for lo, hi, data, offsets in text_blocks(batch.column(2)):
+                runs = _runs(data, offsets, shared.value)
+                rows = pa.array(runs.text)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(runs.digest.view(np.int64)), *(batch.column(k).slice(lo, hi - lo).take(rows) for k in (0, 1)),
+                     pa.array((runs.start - offsets[runs.text]).astype(np.int32)), pa.array(runs.count.astype(np.int32))],
+                    names=["digest", "id", "row", "at", "n"])
 
     return found
 
 
 def _sorted_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Windows of each run that an earlier document than its first holder has, as 0/1 bytes."""
-    held: list[pa.Table] = []
+    """Runs that several documents hold or that have windows of earlier documents than their first holder.
 
-    def judged() -> pa.RecordBatch:
-        group = pa.concat_tables(held)
-        texts, owners = group.column("run").to_pylist(), group.column("owner").to_numpy()
-        least = least_owner(texts, owners)
-        marks = [(l < o).astype(np.uint8).tobytes() for l, o in zip(least, owners, strict=True)]
-        return pa.RecordBatch.from_arrays([group.column("anchor").combine_chunks(), group.column("digest").combine_chunks(),
-                                           group.column("owner").combine_chunks(), pa.array(marks, pa.binary())], names=["anchor", "digest", "owner", "earlier"])
+    ``earlier`` marks such windows with a 1 byte each; it is null where there are none.
+    """
 
-    size = 0
+    def judged(held: list[pa.Table]) -> pa.RecordBatch:
+        group = pa.concat_tables(held)
+        digest, low, high = (group.column(c).to_numpy() for c in ("digest", "low", "high"))
+        order = np.argsort(digest, kind="stable")
+        start = _first_of_equal(digest[order])
+        owner, last = np.minimum.reduceat(low[order], start), np.maximum.reduceat(high[order], start)
+        least = least_owner(group.column("run").take(pa.array(order[start])).to_pylist(), owner)
+        marks = [m.astype(np.uint8).tobytes() if (m := found < o).any() else None for found, o in zip(least, owner, strict=True)]
+        marks = pa.array(marks, pa.binary())
+        kept = pa.array((owner != last) | marks.is_valid().to_numpy(zero_copy_only=False))
+        return pa.RecordBatch.from_arrays([pa.array(digest[order[start]]), pa.array(owner), marks], names=["digest", "owner", "earlier"]).filter(kept)
+
+    held, size = [], 0
     for group in consecutive_groups(batches, "anchor"):
         held.append(group)
         size += group.nbytes
         if size >= SORT_BYTES:
-            yield judged()
+            yield judged(held)
             held, size = [], 0
     if held:
-        yield judged()
+        yield judged(held)
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -220,25 +282,21 @@ def repeated_runs(docs: DataFrame, text: str = "text", key: str = "doc_id") -> D
     take no part.  Rows that share an id don't count as earlier than each other.
     """
     rows = docs.where(F.col(key).isNotNull()).select(F.col(key).cast("long").alias("id"), F.xxhash64(key, text).alias("row"), F.col(text).alias("text"))
-    anchors = (rows.select("id", "text").mapInArrow(_anchors, "anchor long, low long, high long")
-               .groupBy("anchor").agg(F.min("low").alias("low"), F.max("high").alias("high")).where("low != high"))
-    bit = F.pmod(F.col("anchor") % FILTER_BITS + F.when(F.col("anchor") < 0, F.lit((1 << 64) % FILTER_BITS)).otherwise(0), F.lit(FILTER_BITS))
-    filled = anchors.select(bit.alias("bit")).groupBy(F.floor(F.col("bit") / 32768).cast("int").alias("part")).agg(
-        F.bitmap_construct_agg(F.col("bit") % 32768).alias("bits")).collect()
+    anchors = rows.select("text").mapInArrow(_anchors, "anchor long, texts int").groupBy("anchor").agg(F.sum("texts").alias("texts")).where("texts > 1")
+    bit = F.col("anchor") % FILTER_BITS
+    filled = anchors.groupBy(F.floor(bit / 32768).cast("int").alias("part")).agg(F.bitmap_construct_agg(bit % 32768).alias("bits")).collect()
     bits = np.zeros(FILTER_BITS // 8, dtype=np.uint8)
     for part, held in filled:
         bits[part * 4096:part * 4096 + len(held)] = np.frombuffer(bytes(held), np.uint8)
     shared = docs.sparkSession.sparkContext.broadcast(bits)
 
-    digest = F.xxhash64("run")
-    distinct = rows.mapInArrow(_shared_runs(shared, True), "anchor long, id long, run binary").groupBy("anchor", "run").agg(F.min("id").alias("owner"))
-    judged = written(distinct.select("anchor", "run", "owner", digest.alias("digest")).repartition("anchor").sortWithinPartitions("anchor")
-                     .mapInArrow(_sorted_blocks, "anchor long, digest long, owner long, earlier binary"), "sorted-runs")
-    places = rows.mapInArrow(_shared_runs(shared, False), "anchor long, id long, run binary, row long, at long").select(
-        "anchor", digest.alias("digest"), "id", "row", "at", (F.octet_length("run") - WINDOW + 1).alias("n"))
+    judged = written(rows.select("id", "text").mapInArrow(_run_texts(shared), "anchor long, digest long, low long, high long, run binary")
+                     .repartition("anchor").sortWithinPartitions("anchor")
+                     .mapInArrow(_sorted_blocks, "digest long, owner long, earlier binary"), "sorted-runs")
+    places = rows.mapInArrow(_run_places(shared), "digest long, id long, row long, at int, n int")
     first = F.col("id") == F.col("owner")
-    # A later holder loses the whole run, the first one what is earlier still.
-    touched = places.join(judged, ["anchor", "digest"]).where(~first | (F.locate("01", F.hex("earlier")) > 0))
+    # A later holder loses the whole run, the first one only what is earlier still.
+    touched = places.join(judged, "digest").where(~first | F.col("earlier").isNotNull())
     return touched.groupBy("row").agg(F.collect_set(F.struct("at", "n", F.when(first, F.col("earlier")).alias("earlier"))).alias("runs"))
 
 
