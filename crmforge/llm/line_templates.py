@@ -19,15 +19,14 @@ from crmforge.llm.storage import written
 from crmforge.llm.words import free_name
 
 VARIABLE = "<*>"
-_SPACE = r"[ \t\r\f\x0B]+"
 
 
-def _tokens(line: Column) -> Column:
-    return F.split(F.regexp_replace(line, rf"^{_SPACE}|{_SPACE}$", ""), _SPACE)
+def _count(text: Column, character: str) -> Column:
+    return F.octet_length(text) - F.octet_length(F.replace(text, F.lit(character), F.lit("")))
 
 
 def _masked(line: Column) -> Column:
-    return F.regexp_replace(line, r"[^ \t\r\f\x0B]*[0-9][^ \t\r\f\x0B]*", VARIABLE)
+    return F.regexp_replace(line, "[^ ]*[0-9][^ ]*", VARIABLE)
 
 
 def line_templates(lines: DataFrame, depth: int = 3, least_documents: int = 10, least_tokens: int = 4) -> DataFrame:
@@ -36,12 +35,13 @@ def line_templates(lines: DataFrame, depth: int = 3, least_documents: int = 10,
     ``lines`` has ``doc``, ``place`` and ``line``.  Lines of fewer than
     ``least_tokens`` tokens are too short to tell boilerplate from chance.
     """
-    tokens = _tokens(F.col("line"))
-    path = F.xxhash64(F.size(tokens), _masked(F.concat_ws(" ", F.slice(tokens, 1, depth))))
-    pathed = lines.withColumn("leaf", path).withColumn("n", F.size(tokens)).where(F.col("n") >= least_tokens)
+    # Tokens are what single spaces part.  Counting spaces spares splitting every line.
+    spaces = _count(F.col("line"), " ")
+    path = F.xxhash64(spaces, _masked(F.substring_index("line", " ", depth)))
+    pathed = lines.where(spaces >= least_tokens - 1).withColumn("leaf", path)
     leaves = (pathed.select("leaf", "doc").distinct().groupBy("leaf").count()
               .where(F.col("count") >= least_documents).select("leaf"))
-    shared = written(pathed.join(leaves, "leaf").select("doc", "place", "leaf", _tokens(_masked(F.col("line"))).alias("tokens")), "lines")
+    shared = written(pathed.join(leaves, "leaf").select("doc", "place", "leaf", F.split(_masked(F.col("line")), " ").alias("tokens")), "lines")
 
     counted = shared.select("leaf", F.posexplode("tokens").alias("at", "token")).groupBy("leaf", "at", "token").count()
     commonest = counted.groupBy("leaf", "at").agg(F.max(F.struct("count", "token")).alias("top"))
@@ -84,6 +84,6 @@ def drop_recurring_lines(docs: DataFrame, text: str = "text", key: str = "doc_id
     joined = joined.withColumn(kept_name, short)
     drops = F.col(kept_name).isNotNull() & (F.length(kept_name) >= (1 - most_dropped) * F.length(F.col(text)))
     shown = [F.when(drops, F.col(kept_name)).otherwise(F.col(text)).alias(c) if c == text else F.col(c) for c in docs.columns]
-    n_lines = F.when(F.length(F.col(text)) > 0, F.size(rows)).otherwise(0).cast("long")
+    n_lines = F.when(F.length(F.col(text)) > 0, _count(F.col(text), "\n") + 1).otherwise(0).cast("long")
     n_dropped = F.when(drops, F.size(places)).otherwise(0).cast("long")
     return joined.select(*shown, n_lines.alias(names["n_lines"]), n_dropped.alias(names["n_dropped"])), names

@@ -236,8 +236,14 @@ def _sorted_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         order = np.argsort(digest, kind="stable")
         start = _first_of_equal(digest[order])
         owner, last = np.minimum.reduceat(low[order], start), np.maximum.reduceat(high[order], start)
-        least = least_owner(group.column("run").take(pa.array(order[start])).to_pylist(), owner)
-        marks = [m.astype(np.uint8).tobytes() if (m := found < o).any() else None for found, o in zip(least, owner, strict=True)]
+        # Equal windows have one anchor, so a run that is alone with its anchor has no others to be sorted with.
+        _, of, variants = np.unique(group.column("anchor").to_numpy()[order[start]], return_inverse=True, return_counts=True)
+        marks: list[bytes | None] = [None] * len(start)
+        if len(rivals := np.flatnonzero(variants[of] > 1)):
+            least = least_owner(group.column("run").take(pa.array(order[start[rivals]])).to_pylist(), owner[rivals])
+            for k, found in zip(rivals.tolist(), least, strict=True):
+                if (earlier := found < owner[k]).any():
+                    marks[k] = earlier.astype(np.uint8).tobytes()
         marks = pa.array(marks, pa.binary())
         kept = pa.array((owner != last) | marks.is_valid().to_numpy(zero_copy_only=False))
         return pa.RecordBatch.from_arrays([pa.array(digest[order[start]]), pa.array(owner), marks], names=["digest", "owner", "earlier"]).filter(kept)
