@@ -32,8 +32,8 @@ _TIME_12 = r"(?:\s+(\d{1,2}):(\d{2})(?::(\d{2}))?(?:\s*([AaPp][Mm]))?)?"
 DATE_LAYOUTS = [
     # 2024-03-04, 2024-03-04 10:15[:00], 2024-03-04T10:15:00[.123][Z]
     ("iso", r"^(\d{4})-(\d{1,2})-(\d{1,2})" + _TIME_24 + r"Z?$", (1, 2, 3, 4, 5, 6, 0)),
-    # 2024/03/04 [10:15[:00]]
-    ("ymd", r"^(\d{4})/(\d{1,2})/(\d{1,2})" + _TIME_24 + r"$", (1, 2, 3, 4, 5, 6, 0)),
+    # 2024/03/04, optional time and AM/PM
+    ("ymd", r"^(\d{4})/(\d{1,2})/(\d{1,2})" + _TIME_24 + r"(?:\s*([AaPp][Mm]))?$", (1, 2, 3, 4, 5, 6, 7)),
     # 03/04/2024 or 03-04-2024, optional time and AM/PM
     ("md", r"^(\d{1,2})[/-](\d{1,2})[/-](\d{4})" + _TIME_12 + r"$", (3, 1, 2, 4, 5, 6, 7)),
     # 04 Mar 2024 [10:15]
@@ -88,7 +88,7 @@ def phone_sql(e: str) -> str:
 # where a and b are month and day (or the two numbers of an 'md' date).
 _CANONICAL = {
     "iso": "iso|$1|$2|$3|$4|$5|$6|",
-    "ymd": "ymd|$1|$2|$3|$4|$5|$6|",
+    "ymd": "ymd|$1|$2|$3|$4|$5|$6|$7",
     "md": "md|$3|$1|$2|$4|$5|$6|$7",
     "mon_dmy": "mon|$3|$2|$1|$4|$5|$6|$7",
     "mon_mdy": "mon|$3|$1|$2|$4|$5|$6|$7",

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from typing import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crmforge.functions.headers import quoted
@@ -113,8 +113,7 @@ def link_required_keys(df: DataFrame, links: Sequence[tuple[str, DataFrame, str]
 
 def placeholder_parent(product_name: Column, line: Column) -> Column:
     """A parent key unique to the line, for sale lines whose sale is unknown."""
-    return F.concat(F.lit("placeholder_"),
-                    F.substring(F.md5(F.concat_ws("\u001f", product_name, line.cast("string"))), 1, 16))
+    return F.concat(F.lit("placeholder_"), F.md5(F.concat_ws("\u001f", product_name, line.cast("string"))))
 
 
 def link_or_placeholder(lines: DataFrame, sales: DataFrame, name_col: str = "product_name",
@@ -198,21 +197,23 @@ def impute_default_components(packages: DataFrame, services: DataFrame, pairs: D
                     F.lit(True).alias("imputed")))
 
 
+# Rows that share a numbering task; order values are whole numbers.
+INDEX_RANGE = 100_000
+
+
 def sequential_index(df: DataFrame, order_by: str, out: str = "_index") -> DataFrame:
-    """Number rows 0..n-1 in ``order_by`` order without gathering them in one task.
+    """Number rows 0..n-1 in the order of the whole-number column ``order_by``.
 
-    The frame is range-sorted; each partition's offset comes from a table of
-    per-partition counts (one row per partition), which is broadcast back.
+    Rows are numbered within fixed ranges of ``order_by`` and shifted by the row
+    count of the ranges before.  Only those counts, one for each range, are
+    ordered in one place, and no number depends on how Spark splits the data.
     """
-    sorted_df = df.orderBy(order_by).withColumn("_pid", F.spark_partition_id()) \
-        .withColumn("_mono", F.monotonically_increasing_id())
-    parts = (sorted_df.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"), F.min("_mono").alias("_first")))
-    from pyspark.sql import Window
-    parts = parts.withColumn("_start", F.coalesce(F.sum("_n").over(
-        Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-    return (sorted_df.join(F.broadcast(parts.select("_pid", "_first", "_start")), "_pid")
-            .withColumn(out, F.col("_start") + F.col("_mono") - F.col("_first"))
-            .drop("_pid", "_mono", "_first", "_start"))
+    ranged = df.withColumn("_range", F.floor(F.col(order_by) / INDEX_RANGE))
+    starts = ranged.groupBy(F.col("_range").alias("_of")).count().select(
+        "_of", (F.sum("count").over(Window.orderBy("_of")) - F.col("count")).alias("_start"))
+    numbered = ranged.withColumn("_n", F.row_number().over(Window.partitionBy("_range").orderBy(order_by)) - 1)
+    return (numbered.join(starts, F.col("_range").eqNullSafe(F.col("_of")))
+            .withColumn(out, (F.col("_start") + F.col("_n")).cast("long")).drop("_range", "_of", "_start", "_n"))
 
 
 def key_hash_slot(key: Column, n: Column) -> Column:

@@ -70,7 +70,6 @@ def client_package_check_rows(purchases: DataFrame) -> DataFrame:
     """Derived purchases shaped for the client_package rules."""
     return purchases.select(
         F.col("first_line_no").alias("line_no"),
-        F.concat(F.col("client_name"), F.lit("_"), F.col("package_name")).alias("source_id"),
         F.col("client_name").alias("client_id"), F.col("package_source_id").alias("package_id"),
         "purchase_date")
 

@@ -193,9 +193,10 @@ def fill_sale_totals(product_sales: DataFrame, as_of: datetime) -> DataFrame:
     """Fill product sale gaps: date from the run date, subtotal from net, total from net plus tax."""
     net = F.coalesce(conform_column(product_sales, "net_sales", "double"), F.lit(0.0))
     tax = C.clean_number(_text(product_sales, "sales_tax"))
+    given = lambda name, kind: F.col(name).cast(kind) if name in product_sales.columns else F.lit(None).cast(kind)
     return product_sales.withColumns({
-        "transaction_date": F.lit(as_of).cast("timestamp_ntz"),
-        "subtotal": net,
+        "transaction_date": F.coalesce(given("transaction_date", "timestamp_ntz"), F.lit(as_of).cast("timestamp_ntz")),
+        "subtotal": F.coalesce(given("subtotal", "double"), net),
         "tax_amount": tax,
-        "total": net + F.coalesce(tax, F.lit(0.0)),
+        "total": F.coalesce(given("total", "double"), net + F.coalesce(tax, F.lit(0.0))),
     })

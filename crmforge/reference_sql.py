@@ -502,7 +502,7 @@ def _all_issues() -> str:
         parts += [r(f"m_{entity}") for r in _RULES[entity]]
     # Derived client packages: client and package ids are required, the purchase date a datetime.
     ctes = ctes + tables("line_item_details", "package_sales") + PACKAGES + FIRST_PURCHASES
-    ctes.append("m_client_package AS (SELECT client_name || '_' || package_name AS source_id, "
+    ctes.append("m_client_package AS (SELECT CAST(NULL AS VARCHAR) AS source_id, "
                 "client_name AS client_id, package_source_id AS package_id, purchase_date "
                 "FROM derived_purchases)")
     parts += [_required("client_package", "m_client_package", f)
@@ -879,12 +879,12 @@ SELECT c.source_id, c.full_name,
 FROM c LEFT JOIN v USING (source_id) LEFT JOIN pay USING (source_id)"""
 
 LAPSED_CLIENTS = with_(*tables("appointment_services", "client_records", "staff_records"), *APPOINTMENTS) + f"""
-, a AS (SELECT booking_key, client_id, service_id, staff_id, line_no,
+, a AS (SELECT booking_key, appointment_id, client_id, service_id, staff_id, line_no,
                coalesce({ts('start_at')}, {ts('start_on')}) AS scheduled_at
         FROM appt
         WHERE client_id IN (SELECT client_record_id FROM cli)
           AND lower(trim(appointment_state)) IN ('final', 'arrived')),
-per AS (SELECT client_id AS source_id, count(*) AS attended_services, max(scheduled_at) AS last_visit_at,
+per AS (SELECT client_id AS source_id, count(*) AS attended_services, count(DISTINCT appointment_id) AS visits, max(scheduled_at) AS last_visit_at,
                arg_max({{'service_id': service_id, 'professional': staff_id}}, (scheduled_at, line_no))
                    FILTER (scheduled_at IS NOT NULL) AS last
         FROM a GROUP BY client_id)
@@ -893,5 +893,5 @@ SELECT p.source_id, {full_name('c.first_name', 'c.last_name')} AS full_name,
        date_diff('day', CAST(p.last_visit_at AS DATE), DATE '2025-01-01')::BIGINT AS days_since_last_visit,
        p.last.service_id AS last_service_id, p.last.professional AS last_professional_source_id
 FROM per p JOIN cli c ON c.client_record_id = p.source_id
-WHERE p.attended_services >= 2
+WHERE p.visits >= 2
   AND date_diff('day', CAST(p.last_visit_at AS DATE), DATE '2025-01-01') > 180"""

@@ -107,24 +107,28 @@ def export_path(folder: str, table: str, fmt: str) -> str:
 
 def scan_exports(spark: SparkSession, folder: str,
                  tables: Optional[Iterable[str]] = None, fmt: str = "parquet",
-                 **csv_options) -> dict[str, DataFrame]:
+                 file_names: Optional[dict[str, Iterable[str]]] = None, **csv_options) -> dict[str, DataFrame]:
     """Read each export under ``folder`` as text, keeping export order.
 
+    ``file_names`` lists the names a table's file may have, as the CRM gives them
+    (``SourceSpec.file_names``); without it the file is named like the table.
     A missing or unreadable export is skipped with a warning; if none loads
     the run fails with ``NoExportsLoaded``.
     """
-    tables = list(tables or EXPORT_TABLES)
+    tables = list(tables or file_names or EXPORT_TABLES)
     loaded: dict[str, DataFrame] = {}
     for table in tables:
-        path = export_path(folder, table, fmt)
-        try:
-            if fmt == "parquet":
-                loaded[table] = read_parquet_export(spark, path)
-            else:
-                loaded[table] = read_csv_export(spark, path, **csv_options)
-        except (AnalysisException, ValueError, Py4JJavaError, PySparkException) as exc:
-            # Missing, unreadable or corrupt: skip this export and keep the others.
-            log.warning("skipping export %s: %s", table, str(exc).splitlines()[0][:500])
+        for name in (file_names or {}).get(table, (table,)):
+            path = export_path(folder, name, fmt)
+            try:
+                if fmt == "parquet":
+                    loaded[table] = read_parquet_export(spark, path)
+                else:
+                    loaded[table] = read_csv_export(spark, path, **csv_options)
+                break
+            except (AnalysisException, ValueError, Py4JJavaError, PySparkException) as exc:
+                # Missing, unreadable or corrupt: skip this file and keep the others.
+                log.warning("skipping export %s: %s", name, exc)
     if not loaded:
         raise NoExportsLoaded(f"no export could be read from {folder}")
     return loaded

@@ -73,6 +73,11 @@ class SourceSpec:
                 return e
         raise KeyError(f"no export named {name!r} in the {self.source_system} spec")
 
+    @property
+    def file_names(self) -> dict[str, tuple[str, ...]]:
+        """The names, without extension, that each export table's file may have."""
+        return {e.tables[0]: e.tables for e in self.exports}
+
     def rules_for(self, name: str) -> tuple[Rule, ...]:
         for e in self.exports:
             if e.name == name:
