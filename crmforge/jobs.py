@@ -620,6 +620,11 @@ def lapsed_clients(spark: SparkSession, folder: str, min_days: int = 180) -> Dat
     return G.lapsed_clients(p.clients, p.appointments, AS_OF, min_days)
 
 
+def client_retention_by_cohort(spark: SparkSession, folder: str) -> DataFrame:
+    """Per month of first visit, the share of clients who came again within 30, 90 and 180 days."""
+    return G.client_retention_by_cohort(_Parents(spark, folder).appointments)
+
+
 # ---------------------------------------------------------------- whole run and sinks
 
 def build_and_write(spark: SparkSession, folder: str) -> DataFrame:

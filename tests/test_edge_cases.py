@@ -10,7 +10,7 @@ from crmforge.functions.cleanse import clean_timestamp
 from crmforge.operators.links import placeholder_parent, sequential_index
 from crmforge.plans.canonical import stage_report_tables
 from crmforge.plans.derive import fill_sale_totals
-from crmforge.plans.engagement import lapsed_clients
+from crmforge.plans.engagement import client_retention_by_cohort, lapsed_clients
 from crmforge.sources.exports import scan_exports
 from crmforge.sources.inventory import detect_delimiters
 from crmforge.spec import MED_SPA_SPEC
@@ -62,3 +62,12 @@ def test_separators_inside_quotes_do_not_count(spark, tmp_path):
     path = tmp_path / "a.csv"
     path.write_text('name;note\n"Ann";"one; two, three"\nBob;x\n')
     assert detect_delimiters(spark, [str(path)]).first()["delimiter"] == ";"
+
+
+def test_cohort_shares(spark):
+    day = lambda *d: datetime(2024, *d)
+    seen = [("a", day(1, 5, 9)), ("a", day(1, 5, 17)), ("a", day(2, 4)), ("b", day(1, 9)), ("b", day(4, 1)), ("c", day(1, 31)), ("d", day(2, 1)), ("d", None)]
+    booked = spark.createDataFrame(seen, "client_source_id string, scheduled_at timestamp").select(
+        "*", F.lit(True).alias("client_resolved"), F.lit("FINAL ").alias("status"))
+    got = {r["cohort_month"].month: tuple(r)[1:] for r in client_retention_by_cohort(booked).collect()}
+    assert got == {1: (3, 1 / 3, 2 / 3, 2 / 3), 2: (1, 0.0, 0.0, 0.0)}
