@@ -113,6 +113,8 @@ def write_archives(pages: DataFrame, date: str, page_id: str = "page_id", url: s
                         F.sha1(payload).alias("digest"), url_key(F.col(url)).alias("key"))
     copied = (rows.where(F.octet_length("payload") >= LEAST_REVISIT_BYTES).groupBy(F.col("digest").alias("of_digest"))
               .agg(F.max("page_id").alias("holder"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n"))
+    # Once written its size is known, and where it is small the pages needn't be shuffled to meet it.
+    copied = written(copied, "copied-payloads")
     rows = (rows.join(copied, F.col("digest") == F.col("of_digest"), "left")
             .select("key", "page_id", "url", "payload", "digest",
                     F.when(~F.col("page_id").eqNullSafe(F.col("holder")), F.col("holder")).alias("refers_to"))
