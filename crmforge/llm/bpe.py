@@ -57,7 +57,7 @@ class BytePairEncoder:
 
     def _reset(self) -> None:
         self.ids.clear()
-        self.flat, self.sizes = np.zeros(0, np.int32), np.zeros(0, np.int64)
+        self.flat, self.begin, self.sizes = np.zeros(0, np.int32), np.zeros(0, np.int64), np.zeros(0, np.int64)
 
     def _fill_table(self, pairs: np.ndarray) -> None:
         """Open addressing with linear probing; at most a quarter of the slots is taken."""
@@ -91,20 +91,18 @@ class BytePairEncoder:
             open_ = open_[~hit & (found != 0)]
         return out
 
-    def _merge_matrix(self, pieces: list[bytes], width: int) -> list[np.ndarray]:
-        """Ids of pieces of at most ``width`` bytes."""
-        sizes = np.array([len(p) for p in pieces])
-        ids = np.full((len(pieces), width), -1, dtype=np.int32)
-        ids[np.arange(width) < sizes[:, None]] = self.of_byte[np.frombuffer(b"".join(pieces), np.uint8)]
+    def _merge_matrix(self, data: bytes, sizes: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of pieces of at most ``width`` bytes, after one another, and how many each has."""
+        ids = np.full((len(sizes), width), -1, dtype=np.int32)
+        ids[np.arange(width) < sizes[:, None]] = self.of_byte[np.frombuffer(data, np.uint8)]
         rank = np.where(ids[:, 1:] >= 0, self.pair_ranks(ids[:, :-1].ravel(), ids[:, 1:].ravel()).reshape(-1, width - 1), NO_RANK)
-        row, done = np.arange(len(pieces)), [None] * len(pieces)
+        row, done = np.arange(len(sizes)), np.full(ids.shape, -1, dtype=np.int32)
         while len(row):
             at = rank.argmin(axis=1)
             best = rank[np.arange(len(row)), at]
             ended = best == NO_RANK
             if ended.any():
-                for r, i in zip(row[ended].tolist(), ids[ended], strict=True):
-                    done[r] = i[i >= 0]
+                done[row[ended], :ids.shape[1]] = ids[ended]
                 row, ids, rank, at, best = row[~ended], ids[~ended], rank[~ended], at[~ended], best[~ended]
                 if not len(row):
                     break
@@ -121,10 +119,10 @@ class BytePairEncoder:
                 left, right = ids[r, c], ids[r, c + 1]
                 rank[r, c] = np.where(right >= 0, self.pair_ranks(left, right), NO_RANK)
             if ids.shape[1] == 1:
-                for r, i in zip(row.tolist(), ids, strict=True):
-                    done[r] = i
+                done[row, 0] = ids[:, 0]
                 break
-        return done
+        held = done >= 0
+        return done[held], held.sum(axis=1)
 
     def _merge_long(self, piece: bytes) -> np.ndarray:
         """The same merges through a heap, for a piece too long for a matrix row."""
@@ -148,24 +146,33 @@ class BytePairEncoder:
                     heapq.heappush(heap, (r, k, ids[k], ids[after[k]]))
         return np.array([i for i in ids if i >= 0], dtype=np.int32)
 
-    def encode_pieces(self, pieces: list[bytes]) -> list[np.ndarray]:
-        """Ids of each piece."""
-        out: list[np.ndarray | None] = [None] * len(pieces)
-        buckets: dict[int, list[int]] = {}
-        for i, piece in enumerate(pieces):
-            if (whole := self.rank.get(piece)) is not None:
-                out[i] = np.array([whole], dtype=np.int32)
-            elif len(piece) > WIDEST:
-                out[i] = self._merge_long(piece)
-            else:
-                buckets.setdefault(max(4, 1 << (len(piece) - 1).bit_length()), []).append(i)
-        for width, members in buckets.items():
-            step = max(1, CELLS // width)
-            for lo in range(0, len(members), step):
-                some = members[lo:lo + step]
-                for i, ids in zip(some, self._merge_matrix([pieces[i] for i in some], width), strict=True):
-                    out[i] = ids
-        return out
+    def encode_pieces(self, pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Ids of all pieces in any order, and where those of each piece begin and how many they are."""
+        whole = np.fromiter(map(self.rank.get, pieces, repeat(-1)), np.int32, len(pieces))
+        length = np.fromiter(map(len, pieces), np.int64, len(pieces))
+        begin, count = np.zeros(len(pieces), np.int64), np.ones(len(pieces), np.int64)
+        single = np.flatnonzero(whole >= 0)
+        begin[single] = np.arange(len(single))
+        flat, used = [whole[single]], len(single)
+
+        def keep(members: np.ndarray, ids: np.ndarray, counts: np.ndarray) -> None:
+            nonlocal used
+            begin[members], count[members] = used + np.cumsum(counts) - counts, counts
+            flat.append(ids)
+            used += len(ids)
+
+        for i in np.flatnonzero((whole < 0) & (length > WIDEST)).tolist():
+            ids = self._merge_long(pieces[i])
+            keep(np.array([i]), ids, np.array([len(ids)]))
+        # Widths rise by 4 up to 32 and double from there.
+        width = np.where(length <= 32, (length + 3) // 4 * 4, 1 << np.ceil(np.log2(np.maximum(length, 1))).astype(np.int64))
+        width[(whole >= 0) | (length > WIDEST)] = 0
+        for w in np.unique(width[width > 0]).tolist():
+            members = np.flatnonzero(width == w)
+            for lo in range(0, len(members), CELLS // w):
+                some = members[lo:lo + CELLS // w]
+                keep(some, *self._merge_matrix(b"".join([pieces[i] for i in some.tolist()]), length[some], w))
+        return np.concatenate(flat), begin, count
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts after one another, and the offsets of each text in them."""
@@ -178,15 +185,15 @@ class BytePairEncoder:
         missing = np.flatnonzero(number < 0).tolist()
         if missing:
             new = list(dict.fromkeys(pieces[i] for i in missing))
-            made = self.encode_pieces([p.encode() for p in new])
+            flat, begin, sizes = self.encode_pieces([p.encode() for p in new])
             known.update(zip(new, range(len(known), len(known) + len(new)), strict=True))
-            self.flat = np.concatenate([self.flat, *made])
-            self.sizes = np.concatenate([self.sizes, np.array([len(m) for m in made], np.int64)])
+            self.begin = np.concatenate([self.begin, begin + len(self.flat)])
+            self.flat = np.concatenate([self.flat, flat])
+            self.sizes = np.concatenate([self.sizes, sizes])
             number[missing] = [known[pieces[i]] for i in missing]
-        begin = np.cumsum(self.sizes) - self.sizes
         size = self.sizes[number]
         ends = np.concatenate([[0], np.cumsum(size)])
-        flat = self.flat[np.arange(ends[-1]) + np.repeat(begin[number] - ends[:-1], size)]
+        flat = self.flat[np.arange(ends[-1]) + np.repeat(self.begin[number] - ends[:-1], size)]
         return flat, ends[np.concatenate([[0], np.cumsum([len(p) for p in split])]).astype(np.int64)]
 
     def decode(self, ids: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
