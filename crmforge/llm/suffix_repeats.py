@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crmforge.llm.arrow_groups import consecutive_groups
+from crmforge.llm.arrow_groups import group_blocks
 from crmforge.llm.storage import written
 from crmforge.llm.words import BYTE_CODE, base_powers, free_name, mix, text_blocks
 
@@ -30,7 +30,8 @@ WINDOW, ANCHOR = 50, 20
 # The filter of shared anchors: rows of 4096 bytes, 32 MB at any size of the data.
 FILTER_ROWS = 1 << 13
 FILTER_BITS = FILTER_ROWS << 15
-SORT_BYTES = 1 << 20
+# Blocks of text to hash and to sort, so small that their arrays fit a core's cache.
+HASH_BYTES, SORT_BYTES = 1 << 16, 1 << 17
 
 
 def _names(s: np.ndarray, at: np.ndarray, base: int) -> tuple[np.ndarray, int]:
@@ -159,7 +160,7 @@ def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Distinct anchors of each batch; ``texts`` is 2 where several of its texts have one, else 1."""
     for batch in batches:
         anchors, texts = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
-        for lo, _, data, offsets in text_blocks(batch.column(0)):
+        for lo, _, data, offsets in text_blocks(batch.column(0), HASH_BYTES):
             runs = _runs(data, offsets)
             anchors.append(runs.anchor)
             texts.append(runs.text + lo)
@@ -182,7 +183,7 @@ def _run_texts(shared):
         for batch in batches:
             ids = batch.column(0).to_numpy(zero_copy_only=False)
             parts: list[tuple] = []
-            for lo, _, data, offsets in text_blocks(batch.column(1)):
+            for lo, _, data, offsets in text_blocks(batch.column(1), HASH_BYTES):
                 runs = _runs(data, offsets, shared.value)
                 size = runs.count + WINDOW - 1
                 ends = np.concatenate([[0], np.cumsum(size)])
@@ -213,7 +214,7 @@ def _run_places(shared):
 
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for lo, hi, data, offsets in text_blocks(batch.column(2)):
+            for lo, hi, data, offsets in text_blocks(batch.column(2), HASH_BYTES):
                 runs = _runs(data, offsets, shared.value)
                 rows = pa.array(runs.text)
                 yield pa.RecordBatch.from_arrays(
@@ -229,9 +230,7 @@ def _sorted_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
     ``earlier`` marks such windows with a 1 byte each; it is null where there are none.
     """
-
-    def judged(held: list[pa.Table]) -> pa.RecordBatch:
-        group = pa.concat_tables(held)
+    for group in group_blocks(batches, "anchor", SORT_BYTES):
         digest, low, high = (group.column(c).to_numpy() for c in ("digest", "low", "high"))
         order = np.argsort(digest, kind="stable")
         start = _first_of_equal(digest[order])
@@ -246,17 +245,7 @@ def _sorted_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
                     marks[k] = earlier.astype(np.uint8).tobytes()
         marks = pa.array(marks, pa.binary())
         kept = pa.array((owner != last) | marks.is_valid().to_numpy(zero_copy_only=False))
-        return pa.RecordBatch.from_arrays([pa.array(digest[order[start]]), pa.array(owner), marks], names=["digest", "owner", "earlier"]).filter(kept)
-
-    held, size = [], 0
-    for group in consecutive_groups(batches, "anchor"):
-        held.append(group)
-        size += group.nbytes
-        if size >= SORT_BYTES:
-            yield judged(held)
-            held, size = [], 0
-    if held:
-        yield judged(held)
+        yield pa.RecordBatch.from_arrays([pa.array(digest[order[start]]), pa.array(owner), marks], names=["digest", "owner", "earlier"]).filter(kept)
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

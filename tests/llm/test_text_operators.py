@@ -8,12 +8,14 @@ import random
 import re
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
 from crmforge.llm import (bpe, chat, components, decontaminate, language_model, line_templates, near_duplicates,
                           quality_rules, shards, suffix_repeats, warc)
+from crmforge.llm.arrow_groups import group_blocks
 from crmforge.llm.queries import default_ranks
 
 SCHEMA = "doc_id long, text string, lang string, source string"
@@ -122,6 +124,16 @@ def test_suffixes_sort_by_their_beginning():
         assert sorted(order) == list(range(len(text))) and begins == sorted(begins)
 
 
+@pytest.mark.parametrize("size", [1, 40, 10_000])
+def test_blocks_split_no_group(size):
+    keys = [1, 1, 1, 2, 3, 3, 3, 3, 4, 5, 5, 6]
+    batches = [pa.RecordBatch.from_pydict({"k": keys[lo:hi]}, pa.schema([("k", pa.int64())])) for lo, hi in ((0, 2), (2, 2), (2, 4), (4, 7), (7, 12))]
+    blocks = [t.column("k").to_pylist() for t in group_blocks(iter(batches), "k", size)]
+    assert sum(blocks, []) == keys
+    assert all(not set(a) & set(b) for a, b in zip(blocks, blocks[1:]))
+    assert all(8 * len(b) >= size for b in blocks[:-1])
+
+
 def test_repeated_bytes_match_a_dictionary(docs, rows):
     first: dict[bytes, int] = {}
     for i, text, *_ in rows:
