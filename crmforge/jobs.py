@@ -20,11 +20,15 @@ from crmforge.operators import profile as P
 from crmforge.operators import quality as Q
 from crmforge.operators.keys import composite_key, crosswalk, upsert_latest
 from crmforge.operators.mapping import (cast_columns, coerce_by_rule, drop_blank_keys, drop_summary_row,
-                                        line_item_classes, map_and_clean, map_fields, summary_row_line)
+                                        drop_line, line_item_classes, map_and_clean, map_fields, summary_row_line,
+                                        summary_row_lines)
 from crmforge.operators.model import CLIENT_MODEL, conform_to_model as conform
 from crmforge.plans import canonical as K
 from crmforge.plans import derive as D
 from crmforge.plans import engagement as G
+from crmforge.plans import outreach as O
+from crmforge.plans import staffing as S
+from crmforge.plans.reconcile import SALES_REPORTS, reconcile_reports as compare_reports
 from crmforge.plans.profiling import write_first_rows, write_profile
 from crmforge.plans import resolve as R
 from crmforge.session import shared_folder
@@ -34,6 +38,7 @@ from crmforge.spec import MED_SPA_SPEC as SPEC, Rule
 
 BUSINESS_NAME = "Med Spa Group"
 AS_OF = datetime(2025, 1, 1)
+OUTREACH_DATE = datetime(2024, 7, 1)
 
 # Entity exports, the table each reads and the entities checked by rule jobs.
 ENTITY_TABLES = {
@@ -528,6 +533,11 @@ def resolve_client_records(spark: SparkSession, folder: str) -> DataFrame:
                                                   "business_source_id")
 
 
+def resolved_clients(spark: SparkSession, folder: str) -> DataFrame:
+    """Every resolved client with all its columns."""
+    return _Parents(spark, folder).clients
+
+
 def client_id_crosswalk(spark: SparkSession, folder: str) -> DataFrame:
     """Source client id to canonical id."""
     return crosswalk(_Parents(spark, folder).clients, "client")
@@ -625,6 +635,33 @@ def client_retention_by_cohort(spark: SparkSession, folder: str) -> DataFrame:
     return G.client_retention_by_cohort(_Parents(spark, folder).appointments)
 
 
+def build_outreach_list(spark: SparkSession, folder: str, as_of: datetime = OUTREACH_DATE) -> DataFrame:
+    """Lapsed clients who may be contacted, one row per phone or email address."""
+    p = _Parents(spark, folder)
+    return O.build_outreach_list(p.clients, p.appointments, as_of)
+
+
+def segment_clients(spark: SparkSession, folder: str) -> DataFrame:
+    """Clients scored by last visit, number of visits and spend."""
+    p = _Parents(spark, folder)
+    return O.segment_clients(p.appointments, R.resolve_payments(p.mapped("payment"), p.clients, p.businesses, BUSINESS_NAME))
+
+
+def staff_utilization(spark: SparkSession, folder: str) -> DataFrame:
+    """Hours scheduled and booked per staff member and month."""
+    shifts = _raw(spark, folder, "schedule_records").select(
+        "staff_id", C.clean_timestamp("start_at").alias("start"), C.clean_timestamp("end_at").alias("end"))
+    return S.staff_utilization(shifts, R.booked_times(_mapped(spark, folder, "appointment")))
+
+
+def reconcile_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """Reported sales per service, product, package, membership and client against the sale lines."""
+    tables = _read(spark, folder, "line_item_details", *[table for table, _, _ in SALES_REPORTS.values()])
+    lines = summary_row_lines(tables)
+    body = {t: drop_line(df, lines.get(t)) for t, df in tables.items()}
+    return compare_reports(body["line_item_details"], body)
+
+
 # ---------------------------------------------------------------- whole run and sinks
 
 def build_and_write(spark: SparkSession, folder: str) -> DataFrame:

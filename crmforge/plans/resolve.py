@@ -104,12 +104,25 @@ def resolve_packages(package: DataFrame, businesses: DataFrame, namespace: str)
     return with_business(assign_surrogate_ids(resolved, namespace, "package"), businesses)
 
 
+def latest_bookings(appointment: DataFrame) -> DataFrame:
+    """The last row of each booked service, keyed by record id (else appointment id)."""
+    keyed = drop_blank_keys(appointment, "source_id", ("appointment_id",), out="_key")
+    return upsert_latest(keyed.drop("source_id").withColumnRenamed("_key", "source_id"), "source_id")
+
+
+def booked_times(appointment: DataFrame) -> DataFrame:
+    """``staff_id``, ``start`` and ``end`` of every booking that wasn't cancelled."""
+    latest = latest_bookings(appointment)
+    state = F.lower(F.trim(conform_column(latest, "state", "string")))
+    return latest.filter(~F.coalesce(state == "cancelled", F.lit(False))).select(
+        _col(latest, "staff_id"), conform_column(latest, "start_time", "timestamp").alias("start"),
+        conform_column(latest, "end_time", "timestamp").alias("end"))
+
+
 def resolve_appointments(appointment: DataFrame, clients: DataFrame, professionals: DataFrame,
                          businesses: DataFrame, namespace: str) -> DataFrame:
     """One appointment per booked-service record id (else appointment id), linking client and staff."""
-    keyed = drop_blank_keys(appointment, "source_id", ("appointment_id",), out="_key")
-    keyed = keyed.drop("source_id").withColumnRenamed("_key", "source_id")
-    latest = upsert_latest(keyed, "source_id")
+    latest = latest_bookings(appointment)
     base = latest.select(
         "source_id", _col(latest, "appointment_id"), _col(latest, "client_id"),
         _col(latest, "staff_id"), _col(latest, "service_id"), _col(latest, "location_id"),
@@ -191,10 +204,10 @@ def resolve_appointment_lines(lines: DataFrame, appointments: DataFrame, service
                               professionals: DataFrame, namespace: str,
                               order: str = ORDER) -> DataFrame:
     """Booking lines with a known appointment and service, one row per pair (latest wins)."""
-    kept = _semi(_semi(lines, "appointment_key", appointments), "service_id", services)
-    latest = upsert_latest(kept.withColumnRenamed("appointment_key", "appointment_source_id")
+    latest = upsert_latest(lines.withColumnRenamed("appointment_key", "appointment_source_id")
                            .withColumnRenamed("service_id", "service_source_id"),
                            ["appointment_source_id", "service_source_id"], order)
+    # A pair stays or goes as a whole, so these joins both filter and fetch the ids.
     ap, sv = _ids(appointments, "appointment"), _ids(services, "service")
     linked = (latest.join(ap, latest["appointment_source_id"] == ap["_appointment_src"])
               .join(sv, F.col("service_source_id") == sv["_service_src"])

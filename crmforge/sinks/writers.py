@@ -16,6 +16,8 @@ from typing import Optional
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from crmforge.session import shared_folder
+
 SUPPORTED_FORMATS = ("json", "parquet")
 
 
@@ -53,6 +55,13 @@ def write_table(df: DataFrame, path: str, fmt: str = "json",
         writer.parquet(path)
 
 
+def keep_table(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to a fresh shared folder and read back, so that no later step repeats its work."""
+    path = shared_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def write_counted(df: DataFrame, path: str, fmt: str = "json",
                   partition_by: Optional[list[str]] = None, **metrics) -> dict:
     """Write a dataset and return its row count (and extra metrics) observed during the write.
