@@ -40,6 +40,10 @@ BUSINESS_NAME = "Med Spa Group"
 AS_OF = datetime(2025, 1, 1)
 OUTREACH_DATE = datetime(2024, 7, 1)
 
+# Reports that one table delivers together.
+BUNDLED_REPORTS = ["membership_summaries", "campaign_performance", "discount_offers", "location_retention", "staff_retention",
+                   "staff_performance", "sales_breakdown", "referral_sources", "discount_sales", "voucher_redemptions"]
+
 # Entity exports, the table each reads and the entities checked by rule jobs.
 ENTITY_TABLES = {
     "business": "locations", "client": "client_records", "professional": "staff_records",
@@ -707,10 +711,23 @@ def summarize_run(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def staged_report_tables(spark: SparkSession, folder: str) -> DataFrame:
-    """The report exports present in the folder, mapped and kept; rows and columns per table."""
-    exports = _read(spark, folder, *EXPORT_TABLES)
-    staged = K.stage_report_tables(exports, SPEC)
-    parts = [df.agg(F.count(F.lit(1)).alias("rows")).select(
-        F.lit(name).alias("table"), "rows", F.lit(len(df.columns) - 1).cast("long").alias("columns"))
-        for name, df in staged.items()]
-    return _union(parts)
+    """Every report export of the folder, mapped and kept; rows, columns and path per table.
+
+    Reports delivered together in ``other_reports`` are taken apart by their ``report`` column.
+    """
+    own = [t for e in SPEC.report_exports for t in e.tables[:1] if t not in BUNDLED_REPORTS]
+    exports = _read(spark, folder, *own, "other_reports")
+    bundle = exports.pop("other_reports", None)
+    if bundle is not None:
+        exports |= {t: bundle.filter(F.col("report") == t).drop("report") for t in BUNDLED_REPORTS}
+    root = shared_folder(spark, "reports")
+    # A bundled report's opening row names 'All' in its own first column, not in the bundle's.
+    staged = {}
+    for e in SPEC.report_exports:
+        if e.tables[0] in exports:
+            raw = exports[e.tables[0]]
+            first = next(h for f in e.fields[:1] for h in f.headers if h in raw.columns)
+            staged[e.name] = map_and_clean(raw.select(ORDER, first, *[c for c in raw.columns if c not in (ORDER, first)]), e)
+    rows = [(name, W.write_counted(df, f"{root}/{name}", "parquet")["rows"], len(df.columns) - 1, f"{root}/{name}")
+            for name, df in staged.items()]
+    return spark.createDataFrame(rows, "table string, rows bigint, columns bigint, path string")

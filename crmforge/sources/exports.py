@@ -89,7 +89,10 @@ def read_csv_export(spark: SparkSession, path: str, sep: str = ",",
     """
     raw = (spark.read.option("header", True).option("sep", sep).option("escape", '"')
            .option("multiLine", multi_line).option("encoding", encoding)
+           .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
            .option("mode", "PERMISSIVE").csv(path))
+    if not raw.columns:
+        raise ValueError(f"{path} is empty: it has no header row")
     return as_text_with_nulls(_with_csv_line_numbers(raw, order), order)
 
 

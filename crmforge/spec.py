@@ -99,8 +99,9 @@ def f(target: str, *headers: str) -> Field:
 
 
 def auto(*headers: str) -> Field:
-    """A field named after the normalised form of its CRM header."""
-    return Field(normalize_header(headers[-1]), tuple(headers))
+    """A field and a delivered column named after the normalised form of its CRM header."""
+    name = normalize_header(headers[-1])
+    return Field(name, tuple(dict.fromkeys((name, *headers))))
 
 
 # Allowed appointment states of the med-spa CRM.
@@ -270,32 +271,32 @@ MED_SPA_SPEC = SourceSpec(
         ), kind="derivation"),
         # Report exports: imported figures, kept as staged tables.
         ExportSpec("service_sale", ("service_sales", "Service Sales"), (
-            f("source_id", "Service name"),
-            f("category_name", "Service category_name"),
+            f("source_id", "service_name", "Service name"),
+            f("category_name", "category_name", "Service category_name"),
             auto("Service Sales"),
             auto("Service Sales Tax"),
             auto("Service Count"),
             auto("Service Client Count"),
             auto("Service Sales per Appointment"),
         ), kind="report"),
-        ExportSpec("membership", ("membership_summary", "Membership Summary"), (
-            f("source_id", "MembershipSummary membership_name"),
-            f("name", "MembershipSummary membership_name"),
-            f("starting_active_memberships", "Starting # Active Memberships"),
-            f("memberships_activated", "# Memberships Activated"),
-            f("memberships_paused", "# Memberships Paused"),
-            f("memberships_past_due", "# Memberships Past Due"),
-            f("memberships_canceled", "# Memberships Canceled"),
-            f("memberships_scheduled_cancellation", "# Memberships Scheduled Cancellation"),
-            f("ending_active_memberships", "Ending # Active Memberships"),
+        ExportSpec("membership", ("membership_summaries", "Membership Summary"), (
+            f("source_id", "membership_name", "MembershipSummary membership_name"),
+            f("name", "membership_name", "MembershipSummary membership_name"),
+            f("starting_active_memberships", "starting_active_memberships", "Starting # Active Memberships"),
+            f("memberships_activated", "memberships_activated", "# Memberships Activated"),
+            f("memberships_paused", "memberships_paused", "# Memberships Paused"),
+            f("memberships_past_due", "memberships_past_due", "# Memberships Past Due"),
+            f("memberships_canceled", "memberships_canceled", "# Memberships Canceled"),
+            f("memberships_scheduled_cancellation", "memberships_scheduled_cancellation", "# Memberships Scheduled Cancellation"),
+            f("ending_active_memberships", "ending_active_memberships", "Ending # Active Memberships"),
             auto("New Membership Sales"),
             auto("Recurring Membership Sales"),
             auto("Total Membership Sales"),
         ), kind="report"),
-        ExportSpec("marketing_campaign", ("marketing_campaign_performance", "Marketing Campaign Performance"), (
-            f("source_id", "MarketingCommunications campaign_type_name"),
-            f("campaign_type", "MarketingCommunications campaign_type_name"),
-            f("location_name", "MarketingCommunications location_name"),
+        ExportSpec("marketing_campaign", ("campaign_performance", "Marketing Campaign Performance"), (
+            f("source_id", "campaign_type_name", "MarketingCommunications campaign_type_name"),
+            f("campaign_type", "campaign_type_name", "MarketingCommunications campaign_type_name"),
+            f("location_name", "location_name", "MarketingCommunications location_name"),
             auto("Recipient Count"),
             auto("Emails Sent"),
             auto("Bounces"),
@@ -304,36 +305,36 @@ MED_SPA_SPEC = SourceSpec(
             auto("Texts Failed"),
             auto("Text Unsubscribes"),
             auto("Clicks"),
-            f("click_rate", "Click %"),
+            f("click_rate", "click_pct", "Click %"),
             auto("Appointments Booked"),
             auto("Appointments Completed"),
         ), kind="report"),
-        ExportSpec("discount", ("discounts_offers", "Discounts & Offers"), (
-            f("source_id", "LineItemDiscount description"),
-            f("description", "LineItemDiscount description"),
-            f("operator_name", "LineItemDiscount operator_name"),
+        ExportSpec("discount", ("discount_offers", "Discounts & Offers"), (
+            f("source_id", "description", "LineItemDiscount description"),
+            f("description", "description", "LineItemDiscount description"),
+            f("operator_name", "operator_name", "LineItemDiscount operator_name"),
             auto("Services Count"),
             auto("Client Count"),
             auto("Appointment Count"),
             auto("Discount Total"),
         ), kind="report"),
         ExportSpec("staff_retention", ("staff_retention", "Staff Retention"), (
-            f("source_id", "StaffRetentionExisting staff_name"),
-            f("staff_name", "StaffRetentionExisting staff_name"),
+            f("source_id", "staff_name", "StaffRetentionExisting staff_name"),
+            f("staff_name", "staff_name", "StaffRetentionExisting staff_name"),
             auto("Client Count"),
-            f("thirty_day_revisit", "30-day Business Revisit (%)"),
-            f("sixty_day_revisit", "60-day Business Revisit (%)"),
-            f("ninety_day_revisit", "90-day Business Revisit (%)"),
+            f("thirty_day_revisit", "revisit_30_day_pct", "30-day Business Revisit (%)"),
+            f("sixty_day_revisit", "revisit_60_day_pct", "60-day Business Revisit (%)"),
+            f("ninety_day_revisit", "revisit_90_day_pct", "90-day Business Revisit (%)"),
         ), kind="report"),
         ExportSpec("staff_performance", ("staff_performance", "Staff Performance"), (
-            f("source_id", "Staff Name"),
-            f("staff_name", "Staff Name"),
-            f("role_name", "Staff role_name"),
+            f("source_id", "staff_name", "Staff Name"),
+            f("staff_name", "staff_name", "Staff Name"),
+            f("role_name", "role_name", "Staff role_name"),
             auto("Hours Booked"),
             auto("Hours Scheduled"),
-            f("utilization_pct", "Utilization %"),
-            f("prebooked_pct", "Prebooked %"),
-            f("self_booked_pct", "Self-booked %"),
+            f("utilization_pct", "utilization_pct", "Utilization %"),
+            f("prebooked_pct", "prebooked_pct", "Prebooked %"),
+            f("self_booked_pct", "self_booked_pct", "Self-booked %"),
             auto("Appointment Count"),
             auto("Service Count"),
             auto("Service Sales"),
@@ -344,9 +345,9 @@ MED_SPA_SPEC = SourceSpec(
             auto("New Client Count"),
             auto("Returning Client Count"),
         ), kind="report"),
-        ExportSpec("referral_source", ("referral_sources_by_client", "Referral Sources By Client"), (
-            f("source_id", "Client referral_source_name"),
-            f("referral_source_name", "Client referral_source_name"),
+        ExportSpec("referral_source", ("referral_sources", "Referral Sources By Client"), (
+            f("source_id", "referral_source_name", "Client referral_source_name"),
+            f("referral_source_name", "referral_source_name", "Client referral_source_name"),
             auto("Client name"),
             auto("Service Count"),
             auto("Service Sales"),
@@ -358,21 +359,21 @@ MED_SPA_SPEC = SourceSpec(
             auto("Sales per Order"),
         ), kind="report"),
         ExportSpec("location_retention", ("location_retention", "Location Retention"), (
-            f("source_id", "LocationRetentionExisting location_name"),
-            f("location_name", "LocationRetentionExisting location_name"),
+            f("source_id", "location_name", "LocationRetentionExisting location_name"),
+            f("location_name", "location_name", "LocationRetentionExisting location_name"),
             auto("Client Count"),
-            f("thirty_day_revisit", "30-day Business Revisit (%)"),
-            f("sixty_day_revisit", "60-day Business Revisit (%)"),
-            f("ninety_day_revisit", "90-day Business Revisit (%)"),
+            f("thirty_day_revisit", "revisit_30_day_pct", "30-day Business Revisit (%)"),
+            f("sixty_day_revisit", "revisit_60_day_pct", "60-day Business Revisit (%)"),
+            f("ninety_day_revisit", "revisit_90_day_pct", "90-day Business Revisit (%)"),
         ), kind="report"),
         ExportSpec("sales_breakdown", ("sales_breakdown", "Sales Breakdown"), (
-            f("source_id", "Staff Name"),
-            f("staff_name", "Staff Name"),
-            f("role_name", "Staff role_name"),
+            f("source_id", "staff_name", "Staff Name"),
+            f("staff_name", "staff_name", "Staff Name"),
+            f("role_name", "role_name", "Staff role_name"),
             auto("Hours Scheduled"),
             auto("Order Client Count"),
             auto("Appointment Count"),
-            f("prebooked_pct", "Prebooked %"),
+            f("prebooked_pct", "prebooked_pct", "Prebooked %"),
             auto("Service Count"),
             auto("Service Sales"),
             auto("Product Quantity Sold"),
@@ -387,16 +388,16 @@ MED_SPA_SPEC = SourceSpec(
             auto("Sales per Order"),
         ), kind="report"),
         ExportSpec("discount_sales", ("discount_sales", "Discount Sales"), (
-            f("source_id", "Sale discount_name"),
-            f("discount_name", "Sale discount_name"),
+            f("source_id", "discount_name", "Sale discount_name"),
+            f("discount_name", "discount_name", "Sale discount_name"),
             auto("Staff Name"),
-            f("day_of_week", "SaleDate DayOfWeekShort"),
+            f("day_of_week", "day_of_week", "SaleDate DayOfWeekShort"),
             auto("Order Count"),
             auto("Discount Amount"),
         ), kind="report"),
         ExportSpec("membership_sales", ("membership_sales", "Membership Sales"), (
-            f("source_id", "Sale membership_name"),
-            f("membership_name", "Sale membership_name"),
+            f("source_id", "membership_name", "Sale membership_name"),
+            f("membership_name", "membership_name", "Sale membership_name"),
             auto("Location name"),
             auto("Membership Sales Tax"),
             auto("Gross New Membership Sales"),
@@ -410,7 +411,7 @@ MED_SPA_SPEC = SourceSpec(
             auto("Total Membership Count"),
         ), kind="report"),
         ExportSpec("schedule", ("schedule_records", "Schedule Records"), (
-            f("source_id", "ScheduleRecord id"),
+            f("source_id", "schedule_record_id", "ScheduleRecord id"),
             auto("Location Id"),
             auto("Staff Id"),
             auto("Start On"),
@@ -418,11 +419,11 @@ MED_SPA_SPEC = SourceSpec(
             auto("End At"),
         ), kind="report"),
         ExportSpec("voucher", ("voucher_redemptions", "Voucher Redemptions"), (
-            f("source_id", "VoucherRedemption service_name"),
-            f("service_name", "VoucherRedemption service_name"),
+            f("source_id", "service_name", "VoucherRedemption service_name"),
+            f("service_name", "service_name", "VoucherRedemption service_name"),
             auto("Client name"),
-            f("redemption_count", "Voucher Redemptions"),
-            f("redemption_value", "Voucher Redemption Value"),
+            f("redemption_count", "redemption_count", "Voucher Redemptions"),
+            f("redemption_value", "redemption_value", "Voucher Redemption Value"),
         ), kind="report"),
     ),
     derived_rules={
