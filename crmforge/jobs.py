@@ -8,6 +8,7 @@ building blocks live in ``crmforge.operators`` and ``crmforge.plans``.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,7 +23,7 @@ from crmforge.operators.keys import composite_key, crosswalk, upsert_latest
 from crmforge.operators.mapping import (cast_columns, coerce_by_rule, drop_blank_keys, drop_summary_row,
                                         drop_line, line_item_classes, map_and_clean, map_fields, summary_row_line,
                                         summary_row_lines)
-from crmforge.operators.model import CLIENT_MODEL, conform_to_model as conform
+from crmforge.operators.model import CLIENT_MODEL, conform_to_model as conform, declared_fields
 from crmforge.plans import canonical as K
 from crmforge.plans import derive as D
 from crmforge.plans import engagement as G
@@ -691,6 +692,23 @@ def write_entities_as_json(spark: SparkSession, folder: str) -> DataFrame:
     return K.counts_frame(spark, counts)
 
 
+def write_conformed_entities(spark: SparkSession, folder: str) -> DataFrame:
+    """Write every entity with its declared fields; return how many rows fill each field."""
+    model = _model(spark, folder)
+    output = shared_folder(spark, "conformed")
+
+    def write(item):
+        entity, df = item
+        fields = declared_fields(entity)
+        got = W.write_counted(df, W.entity_path(output, entity), "parquet", **{f"filled_{n}": F.count(n) for n in fields})
+        return [(entity, name, kind, got["rows"], got[f"filled_{name}"]) for name, kind in fields.items()]
+
+    with ThreadPoolExecutor(max_workers=W.CONCURRENT_WRITES) as pool:
+        rows = [row for part in pool.map(write, model.entities.items()) for row in part]
+    model.release()
+    return spark.createDataFrame(rows, "entity string, field string, type string, rows bigint, filled bigint")
+
+
 def write_issue_report(spark: SparkSession, folder: str) -> DataFrame:
     """Write all issues by severity; return error and warning counts and the error flag."""
     issues = validate_all_exports(spark, folder)

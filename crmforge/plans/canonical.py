@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from crmforge.operators.keys import crosswalk
 from crmforge.operators.mapping import map_and_clean, map_fields, summary_row_lines
+from crmforge.operators.model import conform_entity
 from crmforge.operators.quality import validate_table, validation_report
 from crmforge.plans import derive as D
 from crmforge.plans import resolve as R
@@ -164,6 +165,7 @@ def build_canonical_model(exports: dict[str, DataFrame], spec: SourceSpec, busin
         "client_package": client_packages, "outreach_message": outreach,
         "product_sale": product_sales, "product_sale_line": sale_lines,
     }
+    entities = {name: conform_entity(df, name, as_of) for name, df in entities.items()}
     xwalk = None
     for name, df in entities.items():
         part = crosswalk(df, name)
