@@ -90,6 +90,15 @@ def map_fields(df: DataFrame, export: Optional[ExportSpec], order: str = ORDER)
     return df.select(*selected)
 
 
+def with_absent_fields(df: DataFrame, export: ExportSpec) -> DataFrame:
+    """Add the export's fields that it came without, as nulls, so that later steps can name them.
+
+    The line item type stays absent: without it, lines count as every class but packages.
+    """
+    absent = [fld.target for fld in export.fields if fld.target not in df.columns and fld.target != "line_item_type"]
+    return df.withColumns({name: clean_as("CAST(NULL AS STRING)", coercion_for(name, export.rules)) for name in dict.fromkeys(absent)}) if absent else df
+
+
 def coercion_for(field: str, rules: tuple[Rule, ...]) -> str:
     """Pick a field's cleaner; the first hit wins.
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crmforge.operators.keys import crosswalk
-from crmforge.operators.mapping import map_and_clean, map_fields, summary_row_lines
+from crmforge.operators.mapping import map_and_clean, summary_row_lines, with_absent_fields
 from crmforge.operators.model import conform_entity
 from crmforge.operators.quality import validate_table, validation_report
 from crmforge.plans import derive as D
@@ -137,7 +137,8 @@ def build_canonical_model(exports: dict[str, DataFrame], spec: SourceSpec, busin
 
     ns = business_name
     opening_rows = summary_row_lines(exports)
-    mapped = mapped_exports(exports, spec, opening_rows)
+    checked = mapped_exports(exports, spec, opening_rows)
+    mapped = {name: with_absent_fields(df, spec.export(name)) for name, df in checked.items()}
     line_items = keep(mapped["detailed_line_item"])
     businesses = keep(R.resolve_businesses(mapped["business"], ns))
     clients = keep(R.resolve_clients(mapped["client"], businesses, ns))
@@ -170,7 +171,7 @@ def build_canonical_model(exports: dict[str, DataFrame], spec: SourceSpec, busin
     for name, df in entities.items():
         part = crosswalk(df, name)
         xwalk = part if xwalk is None else xwalk.unionByName(part)
-    issues = validate_exports(mapped, purchases, spec, strict)
+    issues = validate_exports(checked, purchases, spec, strict)
     reports = stage_report_tables(exports, spec, opening_rows)
     return CanonicalModel(entities, issues, xwalk, reports, sorted(exports), cached)
 
