@@ -1,13 +1,15 @@
 """Drop boilerplate lines: templates that recur across documents.
 
 Lines go down a tree of fixed depth: first by their number of tokens, then by
-their leading tokens, where a token with a digit counts as variable.  In each
-leaf that enough documents reach, the commonest token of every place forms the
-template, and places without a common token become variable fields.  Lines that
-fit a template seen in enough documents are dropped.
+their leading tokens, where a token with a digit counts as variable.  A leaf
+holds any number of templates.  Each line is one itself; further ones keep the
+tokens that are common at their place in the leaf, at rising degrees of common,
+and make the others variable fields.  Lines only share such a template if they
+agree in at least half of the tokens after the leading ones.  Lines that fit a
+template seen in enough documents are dropped.
 
 Everything is DataFrame code.  Whole lines are only handled for leaves that many
-documents share; the rest is decided on a hash of the path.
+documents share; the rest is decided on hashes.
 """
 
 from __future__ import annotations
@@ -26,7 +28,21 @@ def _count(text: Column, character: str) -> Column:
 
 
 def _masked(line: Column) -> Column:
-    return F.regexp_replace(line, "[^ ]*[0-9][^ ]*", VARIABLE)
+    # A match starts where a token does, so long tokens are read once.
+    return F.regexp_replace(line, "(?<![^ ])[^ 0-9]*+[0-9][^ ]*+", VARIABLE)
+
+
+def _generalised(lines: DataFrame, depth: int) -> DataFrame:
+    """``leaf``, ``own`` and ``template`` of the templates with variable fields that each line fits."""
+    variants = lines.groupBy("leaf", "own").agg(F.any_value("masked").alias("masked"), F.count(F.lit(1)).alias("n"))
+    tokens = variants.select("leaf", "own", "n", F.posexplode(F.split("masked", " ")).alias("at", "token")).where(F.col("at") >= depth)
+    times = tokens.groupBy("leaf", "at", "token").agg(F.floor(F.log2(F.sum("n"))).alias("common"))
+    places = tokens.join(times, ["leaf", "at", "token"]).groupBy("leaf", "own").agg(
+        F.array_sort(F.collect_list(F.struct("at", "token", "common"))).alias("places"))
+    degrees = places.select("leaf", "own", "places", F.explode(F.array_distinct("places.common")).alias("degree"))
+    fixed = F.filter("places", lambda p: p["common"] >= F.col("degree"))
+    return (degrees.where((2 * F.size(fixed) >= F.size("places")) & (F.size(fixed) < F.size("places")))
+            .select("leaf", "own", F.xxhash64("leaf", F.transform(fixed, lambda p: F.struct(p["at"], p["token"]))).alias("template")))
 
 
 def line_templates(lines: DataFrame, depth: int = 3, least_documents: int = 10, least_tokens: int = 4) -> DataFrame:
@@ -37,25 +53,18 @@ def line_templates(lines: DataFrame, depth: int = 3, least_documents: int = 10,
     """
     # Tokens are what single spaces part.  Counting spaces spares splitting every line.
     spaces = _count(F.col("line"), " ")
-    path = F.xxhash64(spaces, _masked(F.substring_index("line", " ", depth)))
-    pathed = lines.where(spaces >= least_tokens - 1).withColumn("leaf", path)
-    leaves = (pathed.select("leaf", "doc").distinct().groupBy("leaf").count()
-              .where(F.col("count") >= least_documents).select("leaf"))
-    shared = written(pathed.join(leaves, "leaf").select("doc", "place", "leaf", F.split(_masked(F.col("line")), " ").alias("tokens")), "lines")
-
-    counted = shared.select("leaf", F.posexplode("tokens").alias("at", "token")).groupBy("leaf", "at", "token").count()
-    commonest = counted.groupBy("leaf", "at").agg(F.max(F.struct("count", "token")).alias("top"))
-    # The leading tokens are common to the whole leaf, so the others tell how often the template occurs.
-    templates = commonest.groupBy("leaf").agg(
-        F.max(F.when(F.col("at") >= depth, F.col("top.count"))).alias("most"),
-        F.array_sort(F.collect_list(F.struct("at", F.col("top.count").alias("n"), F.col("top.token").alias("token")))).alias("places")).select(
-        "leaf", F.transform("places", lambda p: F.when(2 * p["n"] >= F.col("most"), p["token"]).otherwise(VARIABLE)).alias("template"))
-    fits = F.forall(F.zip_with("tokens", "template", lambda a, b: (b == VARIABLE) | (a == b)), lambda same: same)
-    fixed = F.size(F.filter("template", lambda t: t != VARIABLE))
-    fitting = shared.join(templates.where(2 * fixed >= F.size("template")), "leaf").where(fits).select("doc", "place", "leaf")
-    recurring = (fitting.select("leaf", "doc").distinct().groupBy("leaf").count()
-                 .where(F.col("count") >= least_documents).select("leaf"))
-    return fitting.join(recurring, "leaf").select("doc", "place")
+    pathed = (lines.where(spaces >= least_tokens - 1).select("doc", "place", spaces.alias("spaces"), _masked(F.col("line")).alias("masked"))
+              .withColumn("leaf", F.xxhash64("spaces", F.substring_index("masked", " ", depth))).withColumn("own", F.xxhash64("masked")))
+    leaves = (pathed.groupBy("leaf", "doc").agg(F.min("own").alias("low"), F.max("own").alias("high"))
+              .groupBy("leaf").agg(F.count(F.lit(1)).alias("n"), (F.min("low") != F.max("high")).alias("mixed"))
+              .where(F.col("n") >= least_documents).select("leaf", "mixed"))
+    shared = written(pathed.join(leaves, "leaf").select("doc", "place", "leaf", "own", "mixed", "masked"), "lines")
+
+    general = shared.where("mixed").select("doc", "place", "leaf", "own").join(_generalised(shared.where("mixed"), depth), ["leaf", "own"])
+    fitting = written(shared.select("doc", "place", F.col("own").alias("template")).union(general.select("doc", "place", "template")), "fitting")
+    recurring = (fitting.select("template", "doc").distinct().groupBy("template").count()
+                 .where(F.col("count") >= least_documents).select("template"))
+    return fitting.join(recurring, "template").select("doc", "place").distinct()
 
 
 def drop_recurring_lines(docs: DataFrame, text: str = "text", key: str = "doc_id", most_dropped: float = 0.5,

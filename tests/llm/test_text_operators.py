@@ -112,6 +112,17 @@ def test_recurring_lines_go_and_copies_stay(spark):
     assert text[200] == (None, 0) and text[201] == ("", 0)
 
 
+def test_recurring_lines_of_equal_beginning_all_go(spark):
+    rng = random.Random(4)
+    endings = ["on Facebook today", "by email now"]
+    rows = [(i, f"{sentence(rng, 40)}\nShare this article {endings[i % 2]}") for i in range(24)]
+    named = [(50 + i, f"{sentence(rng, 40)}\nThis page was written by {sentence(rng, 1)} for our readers") for i in range(12)]
+    prose = [(80 + i, f"{sentence(rng, 40)}\nThis page was {sentence(rng, 7)}") for i in range(12)]
+    got, names = line_templates.drop_recurring_lines(spark.createDataFrame(rows + named + prose, "doc_id long, text string"))
+    dropped = {r["doc_id"]: r[names["n_dropped"]] for r in got.collect()}
+    assert dropped == {i: int(i < 80) for i, _ in rows + named + prose}
+
+
 def test_suffixes_sort_by_their_beginning():
     import numpy as np
 
