@@ -8,6 +8,9 @@ and make the others variable fields.  Lines only share such a template if they
 agree in at least half of the tokens after the leading ones.  Lines that fit a
 template seen in enough documents are dropped.
 
+Lines of copied documents recur too, but aren't boilerplate.  So only documents
+with some text of their own count as evidence for a template.
+
 Everything is DataFrame code.  Whole lines are only handled for leaves that many
 documents share; the rest is decided on hashes.
 """
@@ -21,6 +24,8 @@ from crmforge.llm.storage import written
 from crmforge.llm.words import free_name
 
 VARIABLE = "<*>"
+# Two texts with less than this share of their own have 80 % in common: near duplicates.
+LEAST_OWN = 1 / 9
 
 
 def _count(text: Column, character: str) -> Column:
@@ -48,32 +53,38 @@ def _generalised(lines: DataFrame, depth: int) -> DataFrame:
 def line_templates(lines: DataFrame, depth: int = 3, least_documents: int = 10, least_tokens: int = 4) -> DataFrame:
     """``doc`` and ``place`` of each line that fits a template of many documents.
 
-    ``lines`` has ``doc``, ``place`` and ``line``.  Lines of fewer than
+    ``lines`` has ``doc``, ``place``, ``line`` and ``length``, the characters of all
+    lines of the document.  Lines of fewer than
     ``least_tokens`` tokens are too short to tell boilerplate from chance.
     """
     # Tokens are what single spaces part.  Counting spaces spares splitting every line.
     spaces = _count(F.col("line"), " ")
-    pathed = (lines.where(spaces >= least_tokens - 1).select("doc", "place", spaces.alias("spaces"), _masked(F.col("line")).alias("masked"))
+    pathed = (lines.where(spaces >= least_tokens - 1).select("doc", "place", "length", F.length("line").alias("size"), spaces.alias("spaces"), _masked(F.col("line")).alias("masked"))
               .withColumn("leaf", F.xxhash64("spaces", F.substring_index("masked", " ", depth))).withColumn("own", F.xxhash64("masked")))
     leaves = (pathed.groupBy("leaf", "doc").agg(F.min("own").alias("low"), F.max("own").alias("high"))
               .groupBy("leaf").agg(F.count(F.lit(1)).alias("n"), (F.min("low") != F.max("high")).alias("mixed"))
               .where(F.col("n") >= least_documents).select("leaf", "mixed"))
-    shared = written(pathed.join(leaves, "leaf").select("doc", "place", "leaf", "own", "mixed", "masked"), "lines")
+    shared = written(pathed.join(leaves, "leaf").select("doc", "place", "size", "length", "leaf", "own", "mixed", "masked"), "lines")
 
-    general = shared.where("mixed").select("doc", "place", "leaf", "own").join(_generalised(shared.where("mixed"), depth), ["leaf", "own"])
-    fitting = written(shared.select("doc", "place", F.col("own").alias("template")).union(general.select("doc", "place", "template")), "fitting")
+    line = ["doc", "place", "size", "length"]
+    general = shared.where("mixed").select(*line, "leaf", "own").join(_generalised(shared.where("mixed"), depth), ["leaf", "own"])
+    fitting = written(shared.select(*line, F.col("own").alias("template")).union(general.select(*line, "template")), "fitting")
     recurring = (fitting.select("template", "doc").distinct().groupBy("template").count()
                  .where(F.col("count") >= least_documents).select("template"))
-    return fitting.join(recurring, "template").select("doc", "place").distinct()
+    found = written(fitting.join(recurring, "template"), "recurring")
+    own = 1 - F.sum("size") / F.any_value("length")
+    evidence = found.select(*line).distinct().groupBy("doc").agg(own.alias("own")).where(F.col("own") > LEAST_OWN).select("doc")
+    proven = (found.select("template", "doc").distinct().join(evidence, "doc").groupBy("template").count()
+              .where(F.col("count") >= least_documents).select("template"))
+    return found.join(proven, "template").select("doc", "place").distinct()
 
 
-def drop_recurring_lines(docs: DataFrame, text: str = "text", key: str = "doc_id", most_dropped: float = 0.5,
-                         **settings) -> tuple[DataFrame, dict[str, str]]:
+def drop_recurring_lines(docs: DataFrame, text: str = "text", key: str = "doc_id", **settings) -> tuple[DataFrame, dict[str, str]]:
     """``docs`` with boilerplate lines removed from ``text``, plus ``n_lines`` and ``n_dropped``.
 
-    A document that would lose more than ``most_dropped`` of its characters is a
-    copy of others and not a text with boilerplate; it stays whole, for document
-    deduplication to judge.  No row is dropped.  Null texts stay null and empty
+    A document of which nothing would be left has no text that boilerplate could
+    surround; it stays whole, for document deduplication to judge.  All others lose
+    every such line, however little is left.  No row is dropped.  Null texts stay null and empty
     ones empty, with no lines; repeated rows are treated alike.  The second result
     maps the two new columns to their names, which get underscores if taken.
     """
@@ -83,7 +94,7 @@ def drop_recurring_lines(docs: DataFrame, text: str = "text", key: str = "doc_id
     mark, places = free_name(docs.columns, "row_mark"), free_name(docs.columns, "places")
     # The same id may come with several texts, and places belong to a text.
     marked = docs.withColumn(mark, F.xxhash64(F.col(key), F.col(text)))
-    lines = marked.select(F.col(mark).alias("doc"), F.posexplode(F.split(F.col(text), "\n")).alias("place", "line"))
+    lines = marked.select(F.col(mark).alias("doc"), (F.length(F.col(text)) - _count(F.col(text), "\n")).alias("length"), F.posexplode(F.split(F.col(text), "\n")).alias("place", "line"))
     found = line_templates(lines, **settings).groupBy(F.col("doc").alias("of_doc")).agg(F.collect_set("place").alias(places))
     joined = marked.join(found, F.col(mark) == F.col("of_doc"), "left")
     rows = F.split(F.col(text), "\n")
@@ -91,7 +102,7 @@ def drop_recurring_lines(docs: DataFrame, text: str = "text", key: str = "doc_id
     short = F.when(F.col(places).isNotNull(), left)
     kept_name = free_name([*docs.columns, mark, places], "left_text")
     joined = joined.withColumn(kept_name, short)
-    drops = F.col(kept_name).isNotNull() & (F.length(kept_name) >= (1 - most_dropped) * F.length(F.col(text)))
+    drops = F.col(kept_name).isNotNull() & (F.trim(F.replace(F.col(kept_name), F.lit("\n"), F.lit(" "))) != "")
     shown = [F.when(drops, F.col(kept_name)).otherwise(F.col(text)).alias(c) if c == text else F.col(c) for c in docs.columns]
     n_lines = F.when(F.length(F.col(text)) > 0, _count(F.col(text), "\n") + 1).otherwise(0).cast("long")
     n_dropped = F.when(drops, F.size(places)).otherwise(0).cast("long")

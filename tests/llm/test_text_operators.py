@@ -123,6 +123,16 @@ def test_recurring_lines_of_equal_beginning_all_go(spark):
     assert dropped == {i: int(i < 80) for i, _ in rows + named + prose}
 
 
+def test_short_pages_lose_a_long_footer_and_near_copies_stay(spark):
+    rng = random.Random(6)
+    footer, body = "\n".join(sentence(rng, 12) for _ in range(3)), "\n".join(sentence(rng, 30) for _ in range(6))
+    pages = {i: sentence(rng, 10) for i in range(12)}
+    near = {50 + i: f"{body}\n{sentence(rng, 5)}" for i in range(12)}
+    rows = [(i, f"{t}\n{footer}") for i, t in pages.items()] + list(near.items()) + [(99, footer)]
+    got, _ = line_templates.drop_recurring_lines(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r["doc_id"]: r["text"] for r in got.collect()} == pages | near | {99: footer}
+
+
 def test_suffixes_sort_by_their_beginning():
     import numpy as np
 
