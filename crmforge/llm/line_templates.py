@@ -6,10 +6,12 @@ holds any number of templates.  Each line is one itself; further ones keep the
 tokens that are common at their place in the leaf, at rising degrees of common,
 and make the others variable fields.  Lines only share such a template if they
 agree in at least half of the tokens after the leading ones.  Lines that fit a
-template seen in enough documents are dropped.
+template seen in enough documents are dropped: two for a passage of 45 words, ten
+for a line of four, and far more for a single word, which recurs by chance.
 
 Lines of copied documents recur too, but aren't boilerplate.  So only documents
-with some text of their own count as evidence for a template.
+with some text of their own count as evidence for a template, and where fewer than
+ten documents are to suffice, only those that are mostly their own.
 
 Everything is DataFrame code.  Whole lines are only handled for leaves that many
 documents share; the rest is decided on hashes.
@@ -26,6 +28,7 @@ from crmforge.llm.words import free_name
 VARIABLE = "<*>"
 # Two texts with less than this share of their own have 80 % in common: near duplicates.
 LEAST_OWN = 1 / 9
+FEW_DOCUMENTS = 10
 
 
 def _count(text: Column, character: str) -> Column:
@@ -37,6 +40,16 @@ def _masked(line: Column) -> Column:
     return F.regexp_replace(line, "(?<![^ ])[^ 0-9]*+[0-9][^ ]*+", VARIABLE)
 
 
+def _needed(line: Column) -> Column:
+    """How many documents make a line boilerplate; falls with its length in words.
+
+    Twelve bytes count as a word at least, for scripts that put no spaces.
+    """
+    margins = F.octet_length(line) - F.octet_length(F.trim(line))
+    words = F.greatest(_count(line, " ") - margins + 1, F.octet_length(line) / 12)
+    return F.greatest(F.ceil(160 / (words * words)), F.floor(20 / F.sqrt(words)), F.lit(2)).cast("int")
+
+
 def _generalised(lines: DataFrame, depth: int) -> DataFrame:
     """``leaf``, ``own`` and ``template`` of the templates with variable fields that each line fits."""
     variants = lines.groupBy("leaf", "own").agg(F.any_value("masked").alias("masked"), F.count(F.lit(1)).alias("n"))
@@ -50,32 +63,38 @@ def _generalised(lines: DataFrame, depth: int) -> DataFrame:
             .select("leaf", "own", F.xxhash64("leaf", F.transform(fixed, lambda p: F.struct(p["at"], p["token"]))).alias("template")))
 
 
-def line_templates(lines: DataFrame, depth: int = 3, least_documents: int = 10, least_tokens: int = 4) -> DataFrame:
+def line_templates(lines: DataFrame, depth: int = 3) -> DataFrame:
     """``doc`` and ``place`` of each line that fits a template of many documents.
 
     ``lines`` has ``doc``, ``place``, ``line`` and ``length``, the characters of all
-    lines of the document.  Lines of fewer than
-    ``least_tokens`` tokens are too short to tell boilerplate from chance.
+    lines of the document.  Blank lines fit none.
     """
     # Tokens are what single spaces part.  Counting spaces spares splitting every line.
     spaces = _count(F.col("line"), " ")
-    pathed = (lines.where(spaces >= least_tokens - 1).select("doc", "place", "length", F.length("line").alias("size"), spaces.alias("spaces"), _masked(F.col("line")).alias("masked"))
-              .withColumn("leaf", F.xxhash64("spaces", F.substring_index("masked", " ", depth))).withColumn("own", F.xxhash64("masked")))
-    leaves = (pathed.groupBy("leaf", "doc").agg(F.min("own").alias("low"), F.max("own").alias("high"))
-              .groupBy("leaf").agg(F.count(F.lit(1)).alias("n"), (F.min("low") != F.max("high")).alias("mixed"))
-              .where(F.col("n") >= least_documents).select("leaf", "mixed"))
-    shared = written(pathed.join(leaves, "leaf").select("doc", "place", "size", "length", "leaf", "own", "mixed", "masked"), "lines")
+    path = F.xxhash64(spaces, _masked(F.substring_index("line", " ", depth)))
+    pathed = lines.where(F.trim("line") != "").withColumn("leaf", path)
+    leaves = (pathed.select("leaf", "doc", F.xxhash64("line").alias("hash"), _needed(F.col("line")).alias("needed"))
+              .groupBy("leaf", "doc").agg(F.min("hash").alias("low"), F.max("hash").alias("high"), F.min("needed").alias("needed"))
+              .groupBy("leaf").agg(F.count(F.lit(1)).alias("n"), (F.min("low") != F.max("high")).alias("mixed"), F.min("needed").alias("needed"))
+              .where(F.col("n") >= F.col("needed")).select("leaf", "mixed"))
+    # Only lines of shared leaves are masked as a whole.
+    masked = _masked(F.col("line"))
+    shared = written(pathed.join(leaves, "leaf").select(
+        "doc", "place", F.length("line").alias("size"), "length", _needed(F.col("line")).alias("needed"), "leaf", "mixed",
+        masked.alias("masked"), F.xxhash64(masked).alias("own")), "lines")
 
     line = ["doc", "place", "size", "length"]
-    general = shared.where("mixed").select(*line, "leaf", "own").join(_generalised(shared.where("mixed"), depth), ["leaf", "own"])
-    fitting = written(shared.select(*line, F.col("own").alias("template")).union(general.select(*line, "template")), "fitting")
-    recurring = (fitting.select("template", "doc").distinct().groupBy("template").count()
-                 .where(F.col("count") >= least_documents).select("template"))
+    general = shared.where("mixed").select(*line, "needed", "leaf", "own").join(_generalised(shared.where("mixed"), depth), ["leaf", "own"])
+    fitting = written(shared.select(*line, "needed", F.col("own").alias("template")).union(general.select(*line, "needed", "template")), "fitting")
+    holders = fitting.groupBy("template", "doc").agg(F.max("needed").alias("needed"))
+    recurring = (holders.groupBy("template").agg(F.count(F.lit(1)).alias("n"), F.max("needed").alias("needed"))
+                 .where(F.col("n") >= F.col("needed")).select("template"))
     found = written(fitting.join(recurring, "template"), "recurring")
     own = 1 - F.sum("size") / F.any_value("length")
-    evidence = found.select(*line).distinct().groupBy("doc").agg(own.alias("own")).where(F.col("own") > LEAST_OWN).select("doc")
-    proven = (found.select("template", "doc").distinct().join(evidence, "doc").groupBy("template").count()
-              .where(F.col("count") >= least_documents).select("template"))
+    evidence = found.select(*line).distinct().groupBy("doc").agg(own.alias("own")).where(F.col("own") > LEAST_OWN)
+    proven = (found.groupBy("template", "doc").agg(F.max("needed").alias("needed")).join(evidence, "doc").groupBy("template")
+              .agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("own") >= 0.5).alias("n_differing"), F.max("needed").alias("needed"))
+              .where((F.col("n_differing") >= F.col("needed")) | (F.col("n") >= F.greatest("needed", F.lit(FEW_DOCUMENTS)))).select("template"))
     return found.join(proven, "template").select("doc", "place").distinct()
 
 
@@ -84,9 +103,10 @@ def drop_recurring_lines(docs: DataFrame, text: str = "text", key: str = "doc_id
 
     A document of which nothing would be left has no text that boilerplate could
     surround; it stays whole, for document deduplication to judge.  All others lose
-    every such line, however little is left.  No row is dropped.  Null texts stay null and empty
-    ones empty, with no lines; repeated rows are treated alike.  The second result
-    maps the two new columns to their names, which get underscores if taken.
+    every such line, however little is left.  No row is dropped.  Null texts stay
+    null and empty ones empty, with no lines; repeated rows are treated alike.  The
+    second result maps the two new columns to their names, which get underscores if
+    taken.
     """
     names = {}
     for c in ("n_lines", "n_dropped"):
@@ -94,7 +114,9 @@ def drop_recurring_lines(docs: DataFrame, text: str = "text", key: str = "doc_id
     mark, places = free_name(docs.columns, "row_mark"), free_name(docs.columns, "places")
     # The same id may come with several texts, and places belong to a text.
     marked = docs.withColumn(mark, F.xxhash64(F.col(key), F.col(text)))
-    lines = marked.select(F.col(mark).alias("doc"), (F.length(F.col(text)) - _count(F.col(text), "\n")).alias("length"), F.posexplode(F.split(F.col(text), "\n")).alias("place", "line"))
+    # The length is taken before the lines are spread out, once a document.
+    whole = marked.select(F.col(mark).alias("doc"), (F.length(F.col(text)) - _count(F.col(text), "\n")).alias("length"), F.col(text).alias("text"))
+    lines = whole.select("doc", "length", F.posexplode(F.split("text", "\n")).alias("place", "line"))
     found = line_templates(lines, **settings).groupBy(F.col("doc").alias("of_doc")).agg(F.collect_set("place").alias(places))
     joined = marked.join(found, F.col(mark) == F.col("of_doc"), "left")
     rows = F.split(F.col(text), "\n")

@@ -133,6 +133,15 @@ def test_short_pages_lose_a_long_footer_and_near_copies_stay(spark):
     assert {r["doc_id"]: r["text"] for r in got.collect()} == pages | near | {99: footer}
 
 
+def test_needed_documents_fall_with_line_length(spark):
+    rng = random.Random(8)
+    passage, chinese = sentence(rng, 60), "版权所有未经许可不得转载或以其他方式使用"
+    rows = [(i, f"{sentence(rng, 90)}\n\n{line}") for i, line in enumerate(
+        [passage] * 2 + ["All rights reserved."] * 20 + [chinese] * 20 + ["Germany"] * 20 + [sentence(rng, 9)] * 2)]
+    got, names = line_templates.drop_recurring_lines(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r["doc_id"]: r[names["n_dropped"]] for r in got.collect()} == {i: int(i < 42) for i, _ in rows}
+
+
 def test_suffixes_sort_by_their_beginning():
     import numpy as np
 
