@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crmforge.llm import bpe, chat, decontaminate, language_model, line_templates, near_duplicates, quality_rules, shards, suffix_repeats, warc
+from crmforge.llm import bpe, chat, decontaminate, language_model, line_templates, near_duplicates, quality_rules, ranked_search, shards, suffix_repeats, warc
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
 
@@ -88,3 +88,9 @@ def judged_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The counts behind the quality rules and the verdict on every document."""
     judged, names = quality_rules.judge_documents(_table(spark, folder, "documents").select("doc_id", "text", "lang", "source"))
     return judged.select("doc_id", *(names[c] for c in (*quality_rules.COUNTS, "base_failed", "kept")))
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    found = ranked_search.search_documents(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"), k=10)
+    return found.select(F.col("item").alias("item_id"), "rank", F.col("id").alias("doc_id"), "score")
