@@ -18,35 +18,38 @@ ColumnOrName = str
 # point and exponent.  '$', ',' and '%' are not understood.
 NUMBER_PATTERN = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
 
-# English month abbreviations, in calendar order, as they appear in exports.
-MONTH_ABBREVIATIONS = ["jan", "feb", "mar", "apr", "may", "jun",
-                       "jul", "aug", "sep", "oct", "nov", "dec"]
-
-_TIME_24 = r"(?:[ T](\d{1,2}):(\d{2})(?::(\d{2})(?:\.\d+)?)?)?"
-_TIME_12 = r"(?:\s+(\d{1,2}):(\d{2})(?::(\d{2}))?(?:\s*([AaPp][Mm]))?)?"
-
-# Accepted date layouts, tried in this order.  Each names the capture group
-# of year, month, day, hour, minute, second and the AM/PM marker (0 = absent).
-# 'md' layouts hold two numbers that read month first unless the first
-# exceeds 12; 'mon' layouts carry an English month abbreviation.
+# English month names, in calendar order; exports also write their first three letters.
+MONTHS = ["January", "February", "March", "April", "May", "June",
+          "July", "August", "September", "October", "November", "December"]
+_MONTH = "((?i:" + "|".join(f"{m[:3]}(?:{m[3:]})?" for m in MONTHS) + "))"
+
+_CLOCK = r"(\d{1,2}):(\d{2})(?::(\d{2})(?:\.\d+)?)?(?:\s*([AaPp][Mm]))?"
+_TIME = rf"(?:\s+{_CLOCK})?"
+
+# Accepted date layouts, tried in this order, and the canonical text that each is
+# rewritten into: 'kind|year|a|b|hour|minute|second|am/pm|offset'.  a and b are month
+# and day, or the two numbers of an 'md' date, which reads month first unless the
+# first exceeds 12.  'mon' dates name the month in English.
 DATE_LAYOUTS = [
-    # 2024-03-04, 2024-03-04 10:15[:00], 2024-03-04T10:15:00[.123][Z]
-    ("iso", r"^(\d{4})-(\d{1,2})-(\d{1,2})" + _TIME_24 + r"Z?$", (1, 2, 3, 4, 5, 6, 0)),
-    # 2024/03/04, optional time and AM/PM
-    ("ymd", r"^(\d{4})/(\d{1,2})/(\d{1,2})" + _TIME_24 + r"(?:\s*([AaPp][Mm]))?$", (1, 2, 3, 4, 5, 6, 7)),
-    # 03/04/2024 or 03-04-2024, optional time and AM/PM
-    ("md", r"^(\d{1,2})[/-](\d{1,2})[/-](\d{4})" + _TIME_12 + r"$", (3, 1, 2, 4, 5, 6, 7)),
-    # 04 Mar 2024 [10:15]
-    ("mon_dmy", r"^(\d{1,2}) ([A-Za-z]{3}) (\d{4})" + _TIME_12 + r"$", (3, 2, 1, 4, 5, 6, 7)),
-    # Mar 04, 2024 [10:15]
-    ("mon_mdy", r"^([A-Za-z]{3}) (\d{1,2}),? (\d{4})" + _TIME_12 + r"$", (3, 1, 2, 4, 5, 6, 7)),
+    # 2024-03-04, also followed by ' 10:15[:00]' or 'T10:15[:00]' and then 'Z' or '+02:00'
+    (r"^(\d{4})-(\d{1,2})-(\d{1,2})(?:(?:T|\s+)" + _CLOCK + r"\s*(Z|[+-]\d{2}:?\d{2})?)?$", "iso|$1|$2|$3|$4|$5|$6|$7|$8"),
+    # 2024/03/04
+    (r"^(\d{4})/(\d{1,2})/(\d{1,2})" + _TIME + "$", "ymd|$1|$2|$3|$4|$5|$6|$7|"),
+    # 03/04/2024 or 03-04-2024
+    (r"^(\d{1,2})[/-](\d{1,2})[/-](\d{4})" + _TIME + "$", "md|$3|$1|$2|$4|$5|$6|$7|"),
+    # 04 Mar 2024 or 4 March 2024
+    (r"^(\d{1,2}) " + _MONTH + r" (\d{4})" + _TIME + "$", "mon|$3|$2|$1|$4|$5|$6|$7|"),
+    # Mar 04, 2024 or March 4, 2024
+    ("^" + _MONTH + r" (\d{1,2}),? (\d{4})" + _TIME + "$", "mon|$3|$1|$2|$4|$5|$6|$7|"),
+    # 20240304
+    (r"^(\d{4})(\d{2})(\d{2})" + _TIME + "$", "ymd|$1|$2|$3|$4|$5|$6|$7|"),
 ]
 
 
-# Every accepted layout starts this way (after leading spaces): 1-4 digits
-# and a separator, or a month abbreviation, a space and a digit.  Text that
-# fails this cheap test cannot parse, so it can skip the full parser.
-DATE_HINT = r"^\s*(\d{1,4}[-/ ]|[A-Za-z]{3} \d)"
+# Every accepted layout starts this way (after leading spaces): 1-4 digits and a
+# separator, eight digits, or letters, a space and a digit.  Text that fails this
+# cheap test cannot parse, so it can skip the full parser.
+DATE_HINT = r"^\s*(\d{1,4}[-/ ]|\d{8}(\s|$)|[A-Za-z]{3,9} \d)"
 
 
 def sql_text(s: str) -> str:
@@ -84,21 +87,10 @@ def phone_sql(e: str) -> str:
             f"WHEN length({d}) > 0 THEN concat('+', {d}) END")
 
 
-# Each layout is rewritten into one canonical text 'kind|year|a|b|hour|minute|second|ampm',
-# where a and b are month and day (or the two numbers of an 'md' date).
-_CANONICAL = {
-    "iso": "iso|$1|$2|$3|$4|$5|$6|",
-    "ymd": "ymd|$1|$2|$3|$4|$5|$6|$7",
-    "md": "md|$3|$1|$2|$4|$5|$6|$7",
-    "mon_dmy": "mon|$3|$2|$1|$4|$5|$6|$7",
-    "mon_mdy": "mon|$3|$1|$2|$4|$5|$6|$7",
-}
-
-
 def timestamp_sql(e: str) -> str:
     s = f"trim({e})"
-    cases = " ".join(f"WHEN {s} RLIKE {sql_text(p)} THEN regexp_replace({s}, {sql_text(p)}, "
-                     f"{sql_text(_CANONICAL[k])})" for k, p, _ in DATE_LAYOUTS)
+    cases = " ".join(f"WHEN {s} RLIKE {sql_text(p)} THEN regexp_replace({s}, {sql_text(p)}, {sql_text(canonical)})"
+                     for p, canonical in DATE_LAYOUTS)
     parts = f"split(CASE {cases} END, '[|]', -1)"
 
     # The parts are bound once as a lambda variable, so the expression that
@@ -109,8 +101,8 @@ def timestamp_sql(e: str) -> str:
     kind = part(1)
     year = f"TRY_CAST({part(2)} AS INT)"
     a, b = f"TRY_CAST({part(3)} AS INT)", f"TRY_CAST({part(4)} AS INT)"
-    months = ", ".join(f"'{m}', {i + 1}" for i, m in enumerate(MONTH_ABBREVIATIONS))
-    month = (f"(CASE WHEN {kind} = 'mon' THEN try_element_at(map({months}), lower({part(3)})) "
+    months = ", ".join(f"'{m[:3].lower()}', {i + 1}" for i, m in enumerate(MONTHS))
+    month = (f"(CASE WHEN {kind} = 'mon' THEN try_element_at(map({months}), lower(left({part(3)}, 3))) "
              f"WHEN {kind} = 'md' AND {a} > 12 THEN {b} ELSE {a} END)")
     day = f"(CASE WHEN {kind} = 'md' AND {a} > 12 THEN {a} ELSE {b} END)"
     hour = f"coalesce(TRY_CAST({part(5)} AS INT), 0)"
@@ -122,6 +114,11 @@ def timestamp_sql(e: str) -> str:
               f"ELSE {hour} % 12 + 12 END)")
     ts = (f"try_make_timestamp_ntz({year}, {month}, {day}, {hour24}, {minute}, "
           f"CAST({second} AS DECIMAL(8,6)))")
+    # 'Z' and dates without an offset are in UTC already.
+    offset = f"replace(nullif({part(9)}, 'Z'), ':', '')"
+    minutes = f"(CAST(substr({offset}, 2, 2) AS INT) * 60 + CAST(substr({offset}, 4, 2) AS INT))"
+    ts = (f"CASE WHEN {offset} IS NULL THEN {ts} WHEN left({offset}, 1) = '-' "
+          f"THEN {ts} + make_dt_interval(0, 0, {minutes}) ELSE {ts} - make_dt_interval(0, 0, {minutes}) END")
     ok = f"{year} >= 1 AND {hour_ok} AND {minute} <= 59 AND {second} <= 59"
     return f"try_element_at(transform(array({parts}), _ts_parts -> CASE WHEN {ok} THEN {ts} END), 1)"
 
@@ -170,9 +167,10 @@ def clean_phone(c: ColumnOrName) -> Column:
 def clean_timestamp(c: ColumnOrName) -> Column:
     """Mixed date/time text to ``timestamp_ntz`` at second precision.
 
-    Accepts ISO dates with an optional time, 'YYYY/MM/DD', 'MM/DD/YYYY' and
-    'MM-DD-YYYY' with an optional 'HH:MM[:SS]' and AM/PM, 'DD Mon YYYY HH:MM'
-    and 'Mon DD, YYYY'.  Two-number dates read month first, day first when the
+    Dates: 'YYYY-MM-DD', 'YYYY/MM/DD', 'YYYYMMDD', 'MM/DD/YYYY', 'MM-DD-YYYY',
+    'DD Mon YYYY' and 'Mon DD, YYYY', with short or full month names.  'HH:MM[:SS]'
+    may follow, with an optional AM/PM; an ISO time may end in 'Z' or an offset and
+    is then turned into UTC.  Two-number dates read month first, day first when the
     first number exceeds 12.  Impossible dates, words and null give null.
     """
     return F.expr(timestamp_sql(_name(c)))

@@ -8,6 +8,7 @@ building blocks live in ``crmforge.operators`` and ``crmforge.plans``.
 
 from __future__ import annotations
 
+import time
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 
@@ -34,7 +35,7 @@ from crmforge.plans.profiling import write_first_rows, write_profile
 from crmforge.plans import resolve as R
 from crmforge.session import shared_folder
 from crmforge.sinks import writers as W
-from crmforge.sources.exports import EXPORT_TABLES, ORDER, scan_exports as read_exports, scan_summary
+from crmforge.sources.exports import EXPORT_TABLES, ORDER, keep_exports, scan_exports as read_exports
 from crmforge.spec import MED_SPA_SPEC as SPEC, Rule
 
 BUSINESS_NAME = "Med Spa Group"
@@ -84,8 +85,8 @@ def _union(parts: list[DataFrame]) -> DataFrame:
 # ---------------------------------------------------------------- sources
 
 def scan_exports(spark: SparkSession, folder: str) -> DataFrame:
-    """Per export table: all rows and the null cells after null-token conversion."""
-    return scan_summary(_read(spark, folder, *EXPORT_TABLES))
+    """Keep every export as a table of text with its export order; rows and null cells per table."""
+    return keep_exports(_read(spark, folder, *EXPORT_TABLES), shared_folder(spark, "exports"))
 
 
 def file_inventory(spark: SparkSession, folder: str) -> DataFrame:
@@ -363,19 +364,22 @@ def link_booking_clients(spark: SparkSession, folder: str) -> DataFrame:
                                                       "client_resolved", "client_id")
 
 
-def link_purchase_keys(spark: SparkSession, folder: str) -> DataFrame:
-    """Package purchases whose client and package both resolve, with canonical ids."""
+def _linked_first_purchases(spark: SparkSession, folder: str) -> DataFrame:
+    """First purchases per client and package name, known or not, with both links looked up."""
     p = _Parents(spark, folder)
-    linked = R.link_client_packages(p.purchases, p.clients, p.packages)
-    return linked.filter(F.col("client_resolved") & F.col("package_resolved")).select(
+    first = D.first_package_purchase(p.mapped("detailed_line_item"))
+    return R.link_client_packages(first.withColumn("package_source_id", F.col("package_name")), p.clients, p.packages)
+
+
+def link_purchase_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """First package purchases whose client and package both resolve, with canonical ids."""
+    return _linked_first_purchases(spark, folder).filter(F.col("client_resolved") & F.col("package_resolved")).select(
         "client_name", "package_name", "client_id", "package_id")
 
 
 def purchase_orphans(spark: SparkSession, folder: str) -> DataFrame:
-    """Package purchases dropped for an unresolved client or package, with which failed."""
-    p = _Parents(spark, folder)
-    linked = R.link_client_packages(p.purchases, p.clients, p.packages)
-    return linked.filter(~F.col("client_resolved") | ~F.col("package_resolved")).select(
+    """First package purchases dropped for an unresolved client or package, with which failed."""
+    return _linked_first_purchases(spark, folder).filter(~F.col("client_resolved") | ~F.col("package_resolved")).select(
         "client_name", "package_name", (~F.col("client_resolved")).alias("client_missing"),
         (~F.col("package_resolved")).alias("package_missing"))
 
@@ -718,13 +722,18 @@ def write_issue_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def summarize_run(spark: SparkSession, folder: str) -> DataFrame:
-    """Run summary: total canonical rows, inputs loaded, errors, warnings, critical flag."""
+    """Run summary: total canonical rows, inputs loaded, errors, warnings, critical flag.
+
+    The summary is also written as JSON, there with the elapsed time.
+    """
+    started = time.monotonic()
     model = _model(spark, folder)
     summary = model.summary()
     rows = summary.collect()
     model.release()
     out = spark.createDataFrame(rows, summary.schema)
-    W.write_table(out, shared_folder(spark, "summary"), "json")
+    elapsed = F.lit(round(time.monotonic() - started, 3)).alias("elapsed_seconds")
+    W.write_table(out.select("*", elapsed), shared_folder(spark, "summary"), "json")
     return out
 
 

@@ -101,16 +101,6 @@ def lookup_first_match(df: DataFrame, on: str, lookup: DataFrame, key: str, valu
               .withColumnRenamed("_fm_value", out).drop("_fm_key"))
 
 
-def link_required_keys(df: DataFrame, links: Sequence[tuple[str, DataFrame, str]]) -> DataFrame:
-    """Inner-join each (column, targets(source_id, id), prefix); rows that fail any link drop."""
-    out = df
-    for column, targets, prefix in links:
-        t = targets.select(F.col("source_id").alias(f"_{prefix}_src"),
-                           F.col("id").alias(f"{prefix}_id"))
-        out = out.join(t, out[column] == t[f"_{prefix}_src"], "inner").drop(f"_{prefix}_src")
-    return out
-
-
 def placeholder_parent(product_name: Column, line: Column) -> Column:
     """A parent key unique to the line, for sale lines whose sale is unknown."""
     return F.concat(F.lit("placeholder_"), F.md5(F.concat_ws("\u001f", product_name, line.cast("string"))))

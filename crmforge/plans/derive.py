@@ -53,7 +53,11 @@ def distinct_clients(line_items: DataFrame, order: str = ORDER) -> DataFrame:
 
 def derive_client_packages(line_items: DataFrame, packages: DataFrame) -> DataFrame:
     """Each client's first purchase of a package name, joined to that package and marked active."""
-    first = first_package_purchase(line_items)
+    return price_purchases(first_package_purchase(line_items), packages)
+
+
+def price_purchases(first: DataFrame, packages: DataFrame) -> DataFrame:
+    """First purchases of known packages, with the package's list price."""
     pk = packages.select(F.col("source_id").alias("package_source_id"),
                          F.col("list_price").alias("original_price"))
     return (first.join(pk, first["package_name"] == pk["package_source_id"], "inner")
@@ -85,14 +89,22 @@ def service_sale_prices(line_items: DataFrame, order: str = ORDER) -> DataFrame:
 def derive_booking_lines(appointments: DataFrame, line_items: DataFrame,
                          order: str = ORDER) -> DataFrame:
     """One service line per booking row with a key and a service, priced from its sale line."""
+    return with_sale_prices(booked_services(appointments, order), service_sale_prices(line_items, order))
+
+
+def booked_services(appointments: DataFrame, order: str = ORDER) -> DataFrame:
+    """One service line per booking row with a key and a service, without a price."""
     keyed = drop_blank_keys(appointments, "source_id", ("appointment_id",), out="appointment_key")
     keyed = keyed.filter(C.blank_to_null(F.col("service_id")).isNotNull())
-    prices = service_sale_prices(line_items, order)
-    lines = keyed.select(
+    return keyed.select(
         order, "appointment_key", "service_id", "staff_id",
         conform_column(keyed, "start_time", "timestamp").alias("start_time"),
         conform_column(keyed, "end_time", "timestamp").alias("end_time"),
         F.coalesce(F.col("state"), F.lit("completed")).alias("status"))
+
+
+def with_sale_prices(lines: DataFrame, prices: DataFrame) -> DataFrame:
+    """Booking lines with the price of the sale of the same key."""
     return (lines.join(prices, lines["appointment_key"] == prices["_sale_id"], "left")
             .drop("_sale_id"))
 

@@ -82,15 +82,17 @@ def boolean(x: str) -> str:
             f"ELSE lower({x}) = 'true' END)")
 
 
-_T24 = r"(?:[ T](\d{1,2}):(\d{2})(?::(\d{2})(?:\.\d+)?)?)?"
-_T12 = r"(?:\s+(\d{1,2}):(\d{2})(?::(\d{2}))?(?:\s*([AaPp][Mm]))?)?"
-# (pattern, kind, group of year, first number, second number, hour, minute, second, am/pm)
+_TIME = r"(\d{1,2}):(\d{2})(?::(\d{2})(?:\.\d+)?)?(?:\s*([AaPp][Mm]))?"
+_THEN = rf"(?:\s+{_TIME})?$"
+_MONTH = "([A-Za-z]{3}|(?i:january|february|march|april|june|july|august|september|october|november|december))"
+# (pattern, kind, group of year, first number, second number); hour, minute, second, am/pm and offset follow as groups 4 to 8
 _LAYOUTS = [
-    (r"^(\d{4})-(\d{1,2})-(\d{1,2})" + _T24 + r"Z?$", "num", 1, 2, 3, 4, 5, 6, 0),
-    (r"^(\d{4})/(\d{1,2})/(\d{1,2})" + _T24 + r"$", "num", 1, 2, 3, 4, 5, 6, 0),
-    (r"^(\d{1,2})[/-](\d{1,2})[/-](\d{4})" + _T12 + r"$", "md", 3, 1, 2, 4, 5, 6, 7),
-    (r"^(\d{1,2}) ([A-Za-z]{3}) (\d{4})" + _T12 + r"$", "mon", 3, 2, 1, 4, 5, 6, 7),
-    (r"^([A-Za-z]{3}) (\d{1,2}),? (\d{4})" + _T12 + r"$", "mon", 3, 1, 2, 4, 5, 6, 7),
+    (r"^(\d{4})-(\d{1,2})-(\d{1,2})(?:(?:T|\s+)" + _TIME + r"\s*(Z|[+-]\d{2}:?\d{2})?)?$", "iso", 1, 2, 3),
+    (r"^(\d{4})/(\d{1,2})/(\d{1,2})" + _THEN, "num", 1, 2, 3),
+    (r"^(\d{4})(\d{2})(\d{2})" + _THEN, "num", 1, 2, 3),
+    (r"^(\d{1,2})[/-](\d{1,2})[/-](\d{4})" + _THEN, "md", 3, 1, 2),
+    (r"^(\d{1,2}) " + _MONTH + r" (\d{4})" + _THEN, "mon", 3, 2, 1),
+    ("^" + _MONTH + r" (\d{1,2}),? (\d{4})" + _THEN, "mon", 3, 1, 2),
 ]
 _MONTHS = "['jan','feb','mar','apr','may','jun','jul','aug','sep','oct','nov','dec']"
 
@@ -99,7 +101,7 @@ def ts(x: str) -> str:
     """Mixed date text to TIMESTAMP; month first unless the first number exceeds 12."""
     s = f"trim({x})"
     cases = []
-    for pat, kind, gy, ga, gb, gh, gmi, gs, gap in _LAYOUTS:
+    for pat, kind, gy, ga, gb in _LAYOUTS:
         p = _lit(pat)
 
         def g(i, default=None):
@@ -108,7 +110,7 @@ def ts(x: str) -> str:
 
         y = f"TRY_CAST({g(gy)} AS INTEGER)"
         if kind == "mon":
-            a = f"list_position({_MONTHS}, lower({g(ga)}))"
+            a = f"list_position({_MONTHS}, lower({g(ga)})[:3])"
             b = f"TRY_CAST({g(gb)} AS INTEGER)"
             month, day = a, b
         else:
@@ -118,17 +120,15 @@ def ts(x: str) -> str:
                 day = f"(CASE WHEN {a} > 12 THEN {a} ELSE {b} END)"
             else:
                 month, day = a, b
-        h, mi, sec = g(gh, 0), g(gmi, 0), g(gs, 0)
-        if gap:
-            ap = f"upper({g(gap)})"
-            hour = (f"(CASE WHEN {ap} IS NULL THEN {h} WHEN {h} BETWEEN 1 AND 12 THEN "
-                    f"{h} % 12 + (CASE WHEN {ap} = 'PM' THEN 12 ELSE 0 END) END)")
-        else:
-            hour = h
+        h, mi, sec, ap = g(4, 0), g(5, 0), g(6, 0), f"upper({g(7)})"
+        hour = (f"(CASE WHEN {ap} IS NULL THEN {h} WHEN {h} BETWEEN 1 AND 12 THEN "
+                f"{h} % 12 + (CASE WHEN {ap} = 'PM' THEN 12 ELSE 0 END) END)")
+        late = (f" - to_minutes(coalesce(TRY_CAST(left({g(8)}, 3) AS INTEGER) * 60 + "
+                f"TRY_CAST(left({g(8)}, 1) || right({g(8)}, 2) AS INTEGER), 0))") if kind == "iso" else ""
         text = f"printf('%04d-%02d-%02d %02d:%02d:%02d', {y}, {month}, {day}, {hour}, {mi}, {sec})"
         cases.append(f"WHEN regexp_matches({s}, {p}) THEN "
                      f"(CASE WHEN {y} >= 1 AND {hour} <= 23 AND {mi} <= 59 AND {sec} <= 59 "
-                     f"THEN TRY_CAST({text} AS TIMESTAMP) END)")
+                     f"THEN TRY_CAST({text} AS TIMESTAMP){late} END)")
     return "(CASE " + " ".join(cases) + " END)"
 
 
@@ -527,7 +527,7 @@ PURCHASE_ORPHANS = with_(*tables("line_item_details", "package_sales", "client_r
                          *FIRST_PURCHASES, *CLIENTS) + """
 SELECT d.client_name, d.package_name, f.client_source_id IS NULL AS client_missing,
        k.package_name IS NULL AS package_missing
-FROM derived_purchases d LEFT JOIN first_client f ON f.full_name = d.client_name
+FROM purchases d LEFT JOIN first_client f ON f.full_name = d.client_name
 LEFT JOIN pkg k ON k.package_name = d.package_name
 WHERE f.client_source_id IS NULL OR k.package_name IS NULL"""
 

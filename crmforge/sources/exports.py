@@ -12,7 +12,7 @@ import logging
 import os
 from typing import Iterable, Optional
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -149,6 +149,22 @@ def scan_summary(exports: dict[str, DataFrame], order: str = ORDER) -> DataFrame
     return _union_all(parts)
 
 
+def keep_exports(exports: dict[str, DataFrame], folder: str, order: str = ORDER) -> DataFrame:
+    """Write each export to ``<folder>/<table>.parquet``, null tokens as nulls; return rows and null cells per table.
+
+    The cells are counted while they are written.
+    """
+    counts = []
+    for table, df in exports.items():
+        seen = Observation()
+        nulls = [F.count_if(F.col(quoted(c)).isNull()).alias(f"n{i}") for i, c in enumerate(value_columns(df, order))]
+        df.observe(seen, F.count(F.lit(1)).alias("rows"), *nulls).write.mode("overwrite").parquet(export_path(folder, table, "parquet"))
+        got = dict(seen.get)
+        counts.append((table, got.pop("rows"), sum(got.values())))
+    spark = next(iter(exports.values())).sparkSession
+    return spark.createDataFrame(counts, "table string, rows bigint, null_cells bigint")
+
+
 def _union_all(parts: list[DataFrame]) -> DataFrame:
     out = parts[0]
     for p in parts[1:]:

@@ -108,7 +108,7 @@ def auto(*headers: str) -> Field:
 APPOINTMENT_STATES = ("arrived", "cancelled", "confirmed", "final", "no_show")
 
 MED_SPA_SPEC = SourceSpec(
-    source_system="boulevard",
+    source_system="med_spa_crm",
     exports=(
         ExportSpec("business", ("locations", "Location Records"), (
             f("source_id", "location_record_id", "LocationRecord id"),

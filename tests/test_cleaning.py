@@ -43,6 +43,17 @@ TIMESTAMPS = [
     ("yesterday", None),
     ("10:30:00", None),
     ("2024-03-04 25:00:00", None),
+    ("20240304", datetime(2024, 3, 4)),
+    ("20240304 09:05", datetime(2024, 3, 4, 9, 5)),
+    ("20241304", None),
+    ("March 04, 2024", datetime(2024, 3, 4)),
+    ("4 SEPTEMBER 2024 1:05 pm", datetime(2024, 9, 4, 13, 5)),
+    ("Marsh 04, 2024", None),
+    ("2024-03-04 10:15 PM", datetime(2024, 3, 4, 22, 15)),
+    ("2024/03/04 12:15 am", datetime(2024, 3, 4, 0, 15)),
+    ("2024-03-04T10:15:00Z", datetime(2024, 3, 4, 10, 15)),
+    ("2024-03-04T10:15:00+02:00", datetime(2024, 3, 4, 8, 15)),
+    ("2024-03-04 22:15-05:30", datetime(2024, 3, 5, 3, 45)),
     (None, None),
 ]
 

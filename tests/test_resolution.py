@@ -111,12 +111,12 @@ def test_product_line_parents_are_unique_per_unmatched_line(spark, data_dir):
 
 
 def test_rows_are_kept_resolved_or_dropped(spark, data_dir):
-    """Every derived client package is either linked or listed as an orphan."""
+    """Every first package purchase is either linked or listed as an orphan, unknown packages included."""
     folder = os.path.join(data_dir, "odd")
-    derived = jobs.derive_purchases(spark, folder).count()
-    linked = jobs.link_purchase_keys(spark, folder).count()
-    orphans = jobs.purchase_orphans(spark, folder).count()
-    assert derived == linked + orphans
+    pairs = lambda df: sorted((r["client_name"], r["package_name"]) for r in df.collect())
+    orphans = jobs.purchase_orphans(spark, folder)
+    assert pairs(jobs.first_package_purchases(spark, folder)) == sorted(pairs(jobs.link_purchase_keys(spark, folder)) + pairs(orphans))
+    assert orphans.filter("package_missing").count() > 0 and orphans.filter("NOT package_missing AND NOT client_missing").count() == 0
 
 
 def test_client_visit_summary(spark):
