@@ -30,12 +30,13 @@ from crmforge.plans import derive as D
 from crmforge.plans import engagement as G
 from crmforge.plans import outreach as O
 from crmforge.plans import staffing as S
+from crmforge.plans import visits as V
 from crmforge.plans.reconcile import SALES_REPORTS, reconcile_reports as compare_reports
 from crmforge.plans.profiling import write_first_rows, write_profile
 from crmforge.plans import resolve as R
 from crmforge.session import shared_folder
 from crmforge.sinks import writers as W
-from crmforge.sources.exports import EXPORT_TABLES, ORDER, keep_exports, scan_exports as read_exports
+from crmforge.sources.exports import EXPORT_TABLES, ORDER, keep_exports, scan_exports as read_exports, value_columns
 from crmforge.spec import MED_SPA_SPEC as SPEC, Rule
 
 BUSINESS_NAME = "Med Spa Group"
@@ -656,6 +657,42 @@ def segment_clients(spark: SparkSession, folder: str) -> DataFrame:
     return O.segment_clients(p.appointments, R.resolve_payments(p.mapped("payment"), p.clients, p.businesses, BUSINESS_NAME))
 
 
+def track_package_balance(spark: SparkSession, folder: str) -> DataFrame:
+    """Services used and left per sold package; what remains per service and the visits' purchases are written."""
+    p = _Parents(spark, folder)
+    lines = D.package_lines(drop_summary_row(_raw(spark, folder, "line_item_details")))
+    sold = lines.filter(~F.coalesce(F.lower("sale_type") == "refund", F.lit(False)))
+    sold = sold.groupBy(*value_columns(sold)).agg(F.min(ORDER).alias(ORDER)).select(
+        ORDER, "client_name", F.col("package_name").alias("package_source_id"), C.clean_timestamp("sale_date").cast("date").alias("purchased_on"))
+    known = R.link_client_packages(sold, p.clients, p.packages).filter(F.col("client_resolved") & F.col("package_resolved"))
+    components = R.resolve_package_components(D.derive_package_components(p.packages, p.services), p.packages, p.services, BUSINESS_NAME)
+    balance, left, uses = V.track_package_balance(W.keep_table(known, "purchases"), W.keep_table(components, "components"), p.appointments)
+    output = shared_folder(spark, "package-balance")
+    W.write_table(left, f"{output}/services_remaining", "parquet")
+    W.write_table(uses, f"{output}/visits", "parquet")
+    return balance
+
+
+def match_payments_to_visits(spark: SparkSession, folder: str) -> DataFrame:
+    """Every payment with the visit it paid for; visits without a payment are written."""
+    p = _Parents(spark, folder)
+    payments = R.resolve_payments(p.mapped("payment"), p.clients, p.businesses, BUSINESS_NAME)
+    matched, unpaid = V.match_payments_to_visits(payments, p.appointments)
+    W.write_table(unpaid, f"{shared_folder(spark, 'unpaid-visits')}/visits", "parquet")
+    return matched
+
+
+def predict_return(spark: SparkSession, folder: str) -> DataFrame:
+    """The chance that a client comes back for a kind of treatment within 90 days."""
+    p = _Parents(spark, folder)
+    return V.predict_return(p.appointments, p.services, AS_OF)
+
+
+def peak_bookings(spark: SparkSession, folder: str) -> DataFrame:
+    """The most bookings in progress at once, per location and day."""
+    return V.peak_bookings(R.booked_times(_mapped(spark, folder, "appointment"), "location_id"))
+
+
 def staff_utilization(spark: SparkSession, folder: str) -> DataFrame:
     """Hours scheduled and booked per staff member and month."""
     shifts = _raw(spark, folder, "schedule_records").select(

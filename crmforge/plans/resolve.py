@@ -110,12 +110,12 @@ def latest_bookings(appointment: DataFrame) -> DataFrame:
     return upsert_latest(keyed.drop("source_id").withColumnRenamed("_key", "source_id"), "source_id")
 
 
-def booked_times(appointment: DataFrame) -> DataFrame:
-    """``staff_id``, ``start`` and ``end`` of every booking that wasn't cancelled."""
+def booked_times(appointment: DataFrame, of: str = "staff_id") -> DataFrame:
+    """``start`` and ``end`` of every booking that wasn't cancelled, with the staff member or another column."""
     latest = latest_bookings(appointment)
     state = F.lower(F.trim(conform_column(latest, "state", "string")))
     return latest.filter(~F.coalesce(state == "cancelled", F.lit(False))).select(
-        _col(latest, "staff_id"), conform_column(latest, "start_time", "timestamp").alias("start"),
+        _col(latest, of), conform_column(latest, "start_time", "timestamp").alias("start"),
         conform_column(latest, "end_time", "timestamp").alias("end"))
 
 
