@@ -114,11 +114,10 @@ def timestamp_sql(e: str) -> str:
               f"ELSE {hour} % 12 + 12 END)")
     ts = (f"try_make_timestamp_ntz({year}, {month}, {day}, {hour24}, {minute}, "
           f"CAST({second} AS DECIMAL(8,6)))")
-    # 'Z' and dates without an offset are in UTC already.
-    offset = f"replace(nullif({part(9)}, 'Z'), ':', '')"
-    minutes = f"(CAST(substr({offset}, 2, 2) AS INT) * 60 + CAST(substr({offset}, 4, 2) AS INT))"
-    ts = (f"CASE WHEN {offset} IS NULL THEN {ts} WHEN left({offset}, 1) = '-' "
-          f"THEN {ts} + make_dt_interval(0, 0, {minutes}) ELSE {ts} - make_dt_interval(0, 0, {minutes}) END")
+    # Minutes ahead of UTC: none for 'Z' and without an offset.
+    offset = f"replace({part(9)}, ':', '')"
+    ahead = f"coalesce(TRY_CAST(left({offset}, 3) AS INT) * 60 + TRY_CAST(concat(left({offset}, 1), right({offset}, 2)) AS INT), 0)"
+    ts = f"{ts} - make_dt_interval(0, 0, {ahead})"
     ok = f"{year} >= 1 AND {hour_ok} AND {minute} <= 59 AND {second} <= 59"
     return f"try_element_at(transform(array({parts}), _ts_parts -> CASE WHEN {ok} THEN {ts} END), 1)"
 

@@ -29,6 +29,8 @@ from crmforge.plans import canonical as K
 from crmforge.plans import derive as D
 from crmforge.plans import engagement as G
 from crmforge.plans import outreach as O
+from crmforge.plans import patterns as N
+from crmforge.plans import relations as T
 from crmforge.plans import staffing as S
 from crmforge.plans import visits as V
 from crmforge.plans.reconcile import SALES_REPORTS, reconcile_reports as compare_reports
@@ -47,6 +49,9 @@ OUTREACH_DATE = datetime(2024, 7, 1)
 BUNDLED_REPORTS = ["membership_summaries", "campaign_performance", "discount_offers", "location_retention", "staff_retention",
                    "staff_performance", "sales_breakdown", "referral_sources", "discount_sales", "voucher_redemptions"]
 
+# Every table of exports and reports.
+ALL_TABLES = [*EXPORT_TABLES, "service_sales", "membership_sales", "other_reports", "schedule_records"]
+
 # Entity exports, the table each reads and the entities checked by rule jobs.
 ENTITY_TABLES = {
     "business": "locations", "client": "client_records", "professional": "staff_records",
@@ -688,6 +693,17 @@ def predict_return(spark: SparkSession, folder: str) -> DataFrame:
     return V.predict_return(p.appointments, p.services, AS_OF)
 
 
+def find_visit_patterns(spark: SparkSession, folder: str) -> DataFrame:
+    """Sequences of services that many clients go through."""
+    p = _Parents(spark, folder)
+    return N.find_visit_patterns(p.appointments, p.services)
+
+
+def find_related_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """Export columns whose values nearly all occur in a column of another table."""
+    return T.find_related_columns(_read(spark, folder, *ALL_TABLES))
+
+
 def peak_bookings(spark: SparkSession, folder: str) -> DataFrame:
     """The most bookings in progress at once, per location and day."""
     return V.peak_bookings(R.booked_times(_mapped(spark, folder, "appointment"), "location_id"))
