@@ -63,8 +63,9 @@ def format_turns(turns: DataFrame, role: str = "role", text: str = "text") -> Da
     A conversation's text is its turns' texts joined in order.  The loss span,
     in characters of ``formatted``, covers what an assistant says; other roles
     have an empty one.  Null roles and texts count as empty.  Rows that repeat
-    are turns of their own.  The input may not have columns of these names.
+    are turns of their own.  Columns that already have these names are replaced.
     """
+    turns = turns.drop("formatted", "loss_start", "loss_end")
     schema = T.StructType([*turns.schema.fields, T.StructField("formatted", T.StringType()),
                            T.StructField("loss_start", T.LongType()), T.StructField("loss_end", T.LongType())])
 

@@ -111,14 +111,14 @@ def drop_recurring_lines(docs: DataFrame, text: str = "text", key: str = "doc_id
     names = {}
     for c in ("n_lines", "n_dropped"):
         names[c] = free_name([*docs.columns, *names.values()], c)
-    mark, places = free_name(docs.columns, "row_mark"), free_name(docs.columns, "places")
+    mark, places, of = (free_name(docs.columns, c) for c in ("row_mark", "places", "of_doc"))
     # The same id may come with several texts, and places belong to a text.
     marked = docs.withColumn(mark, F.xxhash64(F.col(key), F.col(text)))
     # The length is taken before the lines are spread out, once a document.
     whole = marked.select(F.col(mark).alias("doc"), (F.length(F.col(text)) - _count(F.col(text), "\n")).alias("length"), F.col(text).alias("text"))
     lines = whole.select("doc", "length", F.posexplode(F.split("text", "\n")).alias("place", "line"))
-    found = line_templates(lines, **settings).groupBy(F.col("doc").alias("of_doc")).agg(F.collect_set("place").alias(places))
-    joined = marked.join(found, F.col(mark) == F.col("of_doc"), "left")
+    found = line_templates(lines, **settings).groupBy(F.col("doc").alias(of)).agg(F.collect_set("place").alias(places))
+    joined = marked.join(found, F.col(mark) == F.col(of), "left")
     rows = F.split(F.col(text), "\n")
     left = F.array_join(F.filter(rows, lambda line, at: ~F.array_contains(places, at)), "\n")
     short = F.when(F.col(places).isNotNull(), left)

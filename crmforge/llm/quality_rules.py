@@ -24,10 +24,11 @@ COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 _SYMBOLS = np.zeros(256, dtype=bool)
 _SYMBOLS[list(b"#*$%&|<>")] = True
 
-# Measures with an upper and a lower limit, and the least width of the band on
-# either side of the median: a group of near-identical texts has quartiles that
-# coincide, and ordinary texts must not fail there for a hair's breadth.
+# Measures with an upper and a lower limit.  The number is how far a text may lie from
+# the median where the quartiles (nearly) coincide and so say nothing about the spread,
+# as for symbols, which most texts have none of.
 MEASURES = {"mean_word_length": 1.5, "symbol_share": 0.05, "repeat_share": 0.35, "dup_line_share": 0.25}
+SPREAD = 6.0
 
 
 def _repeated_lines(text: bytes) -> int:
@@ -102,10 +103,11 @@ def _measures(names: dict[str, str]) -> dict[str, Column]:
 
 
 def group_limits(counted: DataFrame, names: dict[str, str], lang: str = "lang", source: str = "source",
-                 spread: float = 4.0, least_rows: int = 200) -> DataFrame:
+                 spread: float = SPREAD, least_rows: int = 200) -> DataFrame:
     """Limits of every measure per language and source, from mergeable quantile sketches.
 
-    A limit lies ``spread`` interquartile ranges beyond the quartile.  A source
+    A limit lies ``spread`` interquartile ranges beyond the quartile.  Only where that
+    is less than half the distance in MEASURES, that distance counts instead.  A source
     with fewer than ``least_rows`` documents in a language takes the limits of the
     language: its sketches merge into that language's.  Texts that fail the base
     rules don't shape the limits.
@@ -125,13 +127,14 @@ def group_limits(counted: DataFrame, names: dict[str, str], lang: str = "lang",
     limits = []
     for name, least in MEASURES.items():
         low, mid, high = (quantile(name, q) for q in (0.25, 0.5, 0.75))
-        limits += [F.least(low - spread * (high - low), mid - least).alias(f"{name}_low"),
-                   F.greatest(high + spread * (high - low), mid + least).alias(f"{name}_high")]
+        reach = spread * (high - low)
+        limits += [F.when(reach < least / 2, mid - least).otherwise(low - reach).alias(f"{name}_low"),
+                   F.when(reach < least / 2, mid + least).otherwise(high + reach).alias(f"{name}_high")]
     return both.select(F.col("lang").alias("limit_lang"), F.col("source").alias("limit_source"), *limits)
 
 
 def judge_documents(docs: DataFrame, text: str = "text", lang: str = "lang", source: str = "source",
-                    spread: float = 4.0, least_rows: int = 200) -> tuple[DataFrame, dict[str, str]]:
+                    spread: float = SPREAD, least_rows: int = 200) -> tuple[DataFrame, dict[str, str]]:
     """Every row with its counts, ``base_failed`` and ``kept``, and the names these columns got.
 
     A name that the table already uses gets underscores.  Null languages and
@@ -149,7 +152,7 @@ def judge_documents(docs: DataFrame, text: str = "text", lang: str = "lang", sou
     joined = counted.join(limits, counted[lang].eqNullSafe(limits["limit_lang"])
                           & counted[source].eqNullSafe(limits["limit_source"]), "left")
     inside = reduce(lambda a, b: a & b, (
-        F.coalesce(m.between(F.col(f"{k}_low"), F.col(f"{k}_high")), F.lit(False)) for k, m in _measures(names).items()))
+        F.coalesce(m.between(limits[f"{k}_low"], limits[f"{k}_high"]), F.lit(False)) for k, m in _measures(names).items()))
     failed = fails_base_rules(counted[names["n_words"]], counted[names["n_repeat_words"]])
     return joined.select(*(counted[c] for c in counted.columns), failed.alias(names["base_failed"]),
                          (~failed & inside).alias(names["kept"])), names

@@ -45,7 +45,7 @@ def shard_documents(docs: DataFrame, shards: int = 16, text: str = "text", order
     others = [c for c in docs.columns if c != text]
     taken = list(others)
     name = {}
-    for c in ("size", "text_crc32", "shard", "slot", "group", "unit", "block", "before"):
+    for c in ("size", "text_crc32", "shard", "slot", "group", "unit", "block", "before", "alone", "alone_shard", "pooled", "pooled_shard", "of_shard", "of_block"):
         name[c] = free_name(taken, c)
         taken.append(name[c])
     size, group, unit, block, before, shard, slot = (name[c] for c in ("size", "group", "unit", "block", "before", "shard", "slot"))
@@ -62,17 +62,18 @@ def shard_documents(docs: DataFrame, shards: int = 16, text: str = "text", order
     placed = place_groups([(r[unit], r[size]) for r in units.collect()], shards)
     spark = docs.sparkSession
     where = F.broadcast(spark.createDataFrame(list(placed.items()) or [("", 0)], f"`{unit}` string, `{shard}` int"))
-    alone = where.withColumnsRenamed({unit: "alone", shard: "alone_shard"})
-    pooled = where.withColumnsRenamed({unit: "pooled", shard: "pooled_shard"})
-    dealt = (sized.join(alone, F.col(group) == F.col("alone"), "left").join(pooled, bundle == F.col("pooled"), "left")
-             .withColumn(shard, F.coalesce("alone_shard", "pooled_shard")).drop("alone", "alone_shard", "pooled", "pooled_shard"))
+    helpers = [name[c] for c in ("alone", "alone_shard", "pooled", "pooled_shard")]
+    alone, alone_shard, pooled, pooled_shard = helpers
+    dealt = (sized.join(where.toDF(alone, alone_shard), F.col(group) == F.col(alone), "left")
+             .join(where.toDF(pooled, pooled_shard), bundle == F.col(pooled), "left")
+             .withColumn(shard, F.coalesce(alone_shard, pooled_shard)).drop(*helpers))
     # Number the rows in blocks of bounded size, then shift each block by the rows before it.
     blocks = max(1, -(-(total["rows"] or 0) // ROWS_A_BLOCK))
     spread = F.pmod(F.xxhash64(F.col(order)), F.lit(blocks)).cast("int")
     dealt = dealt.withColumn(block, spread)
-    starts = (dealt.groupBy(F.col(shard).alias("s"), F.col(block).alias("b")).count()
-              .withColumn(before, F.sum("count").over(Window.partitionBy("s").orderBy("b")) - F.col("count")).drop("count"))
+    starts = (dealt.groupBy(F.col(shard).alias(name["of_shard"]), F.col(block).alias(name["of_block"])).count()
+              .withColumn(before, F.sum("count").over(Window.partitionBy(name["of_shard"]).orderBy(name["of_block"])) - F.col("count")).drop("count"))
     numbered = dealt.withColumn(slot, F.row_number().over(
         Window.partitionBy(shard, block).orderBy(F.col(order), F.col(group))) - 1)
-    return (numbered.join(starts, (F.col(shard) == F.col("s")) & (F.col(block) == F.col("b")))
+    return (numbered.join(starts, (F.col(shard) == F.col(name["of_shard"])) & (F.col(block) == F.col(name["of_block"])))
             .select(*others, size, name["text_crc32"], shard, (F.col(slot) + F.col(before)).cast("long").alias(slot)))

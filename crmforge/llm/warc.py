@@ -238,5 +238,5 @@ def read_captures(archives: DataFrame, urls: DataFrame, url: str = "url", payloa
 
     wanted = urls.select(url_key(F.col(url)).alias("key")).distinct()
     schema = "page_id long, url string, record_type string, payload_bytes long, payload_digest string, refers_to long" + ", payload binary" * payload
-    return (wanted.mapInArrow(placed, "archive int, key string").repartition("archive")
+    return (wanted.mapInArrow(placed, "archive int, key string").repartition(max(1, len(listed)), "archive")
             .sortWithinPartitions("archive", "key").mapInArrow(read, schema))

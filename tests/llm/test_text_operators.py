@@ -253,3 +253,40 @@ def test_empty_tables_give_empty_results(spark):
     assert bpe.encode_texts(none, default_ranks()).count() == 0
     pages = spark.createDataFrame([], "page_id long, url string, html string")
     assert warc.read_captures(warc.write_archives(pages, date="2024-01-01T00:00:00Z"), pages).count() == 0
+
+
+def test_columns_may_have_the_names_of_helpers(spark):
+    extra = lambda df, *names: df.select("*", *(F.lit("own").alias(n) for n in names))
+    table = spark.createDataFrame([(i, f"a line of its own {i}\nand another {i}", "en", "a") for i in range(9)], SCHEMA)
+    dealt = shards.shard_documents(extra(table, "s", "b", "alone", "pooled", "Alone_Shard", "of_block", "n", "count"), 2)
+    assert dealt.count() == 9 and dealt.filter("alone = 'own' AND s = 'own'").count() == 9
+    cleaned, _ = line_templates.drop_recurring_lines(extra(table, "of_doc", "doc", "template", "place"))
+    assert cleaned.filter("of_doc = 'own' AND doc = 'own'").count() == 9
+    judged, names = quality_rules.judge_documents(extra(table, "symbol_share_low", "limit_lang", "rows"))
+    assert judged.filter("symbol_share_low = 'own'").count() == 9
+    # A made-up turn.
+    turns = spark.createDataFrame([(1, 0, "user", "hi")], "conv_id long, turn int, role string, text string")
+    assert chat.digest_conversations(chat.format_turns(extra(turns, "formatted", "Loss_Start"))).first()["n_turns"] == 1
+
+
+def test_shards_are_even(spark):
+    rng = random.Random(2)
+    texts = [sentence(rng, rng.randint(1, 300)) for _ in range(400)] + ["one text many times"] * 50
+    rows = shards.shard_documents(spark.createDataFrame([(i, t, "en", "a") for i, t in enumerate(texts)], SCHEMA), 4).collect()
+    loads = Counter()
+    for r in rows:
+        loads[r["shard"]] += r["size"]
+    assert sum(loads.values()) == sum(len(t) + 1 for t in texts) and max(loads.values()) <= 1.02 * min(loads.values())
+    assert len({r["shard"] for r in rows if r["doc_id"] >= 400}) == 1
+
+
+def test_quality_limits_follow_the_source(spark):
+    """Both sources have the same middle, but only one of them varies."""
+    rng = random.Random(3)
+    text = lambda length: " ".join("".join(rng.choices("abcdefghij", k=length)) for _ in range(60))
+    rows = [(i, text(length), "en", source) for source, lengths in (("narrow", [7, 8, 9]), ("wide", [5, 8, 11])) for i, length in enumerate(lengths * 80)]
+    rows += [(1000, text(17), "en", "narrow"), (1001, text(17), "en", "wide")]
+    judged, names = quality_rules.judge_documents(spark.createDataFrame(rows, SCHEMA))
+    assert {r["doc_id"] for r in judged.collect() if not r[names["kept"]]} == set()
+    tight, names = quality_rules.judge_documents(spark.createDataFrame(rows, SCHEMA), spread=2.0)
+    assert {(r["doc_id"], r["source"]) for r in tight.collect() if not r[names["kept"]]} == {(1000, "narrow")}
