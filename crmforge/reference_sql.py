@@ -433,7 +433,7 @@ def _issue(entity: str, src: str, field: str, rule: str, cond: str, value: str,
 
 def _required(entity, src, f):
     return _issue(entity, src, f, "required", f"{f} IS NULL", "CAST(NULL AS VARCHAR)",
-                  f"'Required field ''{f}'' is missing'")
+                  f"'{f} has no value'")
 
 
 def _typed(entity, src, f, rule, ty, bad):
