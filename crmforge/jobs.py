@@ -20,6 +20,7 @@ from crmforge.functions.headers import normalize_headers
 from crmforge.operators import links as L
 from crmforge.operators import profile as P
 from crmforge.operators import quality as Q
+from crmforge.operators import suggest
 from crmforge.operators.keys import composite_key, crosswalk, upsert_latest
 from crmforge.operators.mapping import (cast_columns, coerce_by_rule, drop_blank_keys, drop_summary_row,
                                         drop_line, line_item_classes, map_and_clean, map_fields, summary_row_line,
@@ -790,6 +791,19 @@ def summarize_run(spark: SparkSession, folder: str) -> DataFrame:
     return out
 
 
+def suggest_check_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Rules that hold for all rows of five exports: required fields, short value lists and dependencies.
+
+    The first two kinds are also written as JSON with the fields of ``spec.Rule``, which ``validate_table`` takes.
+    """
+    exports = _read(spark, folder, "staff_records", "service_records", "appointment_services", "payment_records", "schedule_records")
+    suggested = suggest.suggest_check_rules(exports)
+    rules = [(table, r.field, r.required, r.allowed_values) for table, found in suggest.as_check_rules(suggested.collect()).items() for r in found]
+    W.write_table(spark.createDataFrame(rules, "table string, field string, required boolean, allowed_values array<string>"),
+                  shared_folder(spark, "rules"), "json")
+    return suggested
+
+
 def staged_report_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Every report export of the folder, mapped and kept; rows, columns and path per table.
 
