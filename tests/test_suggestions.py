@@ -1,4 +1,4 @@
-"""Suggested check rules against brute force, and misspelt clients planted among invented ones."""
+"""Suggested check rules against brute force; misspelt clients and renamed columns planted among invented rows."""
 
 from __future__ import annotations
 
@@ -7,7 +7,10 @@ from itertools import combinations
 
 from crmforge.operators import suggest
 from crmforge.operators.misspelt import FIELDS, match_misspelt_clients
+from crmforge.operators.mapping import map_fields
 from crmforge.operators.quality import validate_table
+from crmforge.plans.adoption import as_export_specs, map_new_crm
+from crmforge.spec import MED_SPA_SPEC
 
 CLIENTS = "source_id string, " + ", ".join(f"{c} string" for c in FIELDS)
 
@@ -73,3 +76,23 @@ def test_misspelt_clients_are_found(spark):
     assert len(pairs) == len(got) and all(0.5 < r["probability"] <= 1 for r in got)
     assert len(pairs & right) >= 0.95 * len(right) and len(pairs & right) >= 0.95 * len(pairs)
     assert match_misspelt_clients(table.limit(0)).count() == 0
+
+
+def test_columns_of_an_unknown_crm_are_recognised(spark):
+    people = [p[:3] + (p[6],) for p in invented_clients(200)]
+    clients = "client_record_id string, first_name string, last_name string, address_zip string"
+    payments = [(f"txn_{i}", f"{i % 90}.50", ["Cash", "Check", "Card"][i % 3]) for i in range(200)]
+    known = {"client_records": spark.createDataFrame([(i, *p) for i, p in enumerate(people[:100])], f"line_no long, {clients}"),
+             "payment_records": spark.createDataFrame([(i, *p) for i, p in enumerate(payments[:100])],
+                                                      "line_no long, transaction_id string, transaction_amount string, payment_method string")}
+    new = {"f1": spark.createDataFrame([(p[3], None, p[0]) for p in people[100:]], "`Post Code` string, nothing string, who string"),
+           "f2": spark.createDataFrame([p[::-1] for p in payments[100:]], "how string, paid string, number string")}
+    got = map_new_crm(known, new).collect()
+    assert {(r["file"], r["header"]): (r["table"], r["column"]) for r in got} == {
+        ("f1", "Post Code"): ("client_records", "address_zip"), ("f1", "nothing"): (None, None), ("f1", "who"): ("client_records", "client_record_id"),
+        ("f2", "how"): ("payment_records", "payment_method"), ("f2", "paid"): ("payment_records", "transaction_amount"),
+        ("f2", "number"): ("payment_records", "transaction_id")}
+    assert all(0 <= r["score"] <= 1 for r in got)
+    specs = {e.tables[0]: e for e in as_export_specs(got, MED_SPA_SPEC)}
+    mapped = map_fields(new["f1"].selectExpr("monotonically_increasing_id() AS line_no", "*"), specs["f1"])
+    assert {r["source_id"] for r in mapped.collect()} == {p[0] for p in people[100:]}
