@@ -8,6 +8,8 @@ counts and the per-value type tests run on distinct values only.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,6 +20,8 @@ from crmforge.sources.exports import ORDER, value_columns
 INT_TEXT = r"^\s*[+-]?\d+\s*$"
 SAMPLE_WIDTH = 100
 SAMPLE_COUNT = 3
+# Where samples are looked for first.
+OPENING_LINES = 1000
 
 
 def long_values(exports: dict[str, DataFrame], order: str = ORDER) -> DataFrame:
@@ -96,13 +100,7 @@ def _cut(v):
                   F.concat(F.substring(v, 1, SAMPLE_WIDTH), F.lit("..."))).otherwise(v)
 
 
-def column_samples(exports: dict[str, DataFrame], order: str = ORDER,
-                   n: int = SAMPLE_COUNT) -> DataFrame:
-    """Per (table, column): the first ``n`` non-null values in export order, cut to 100 characters.
-
-    The per-column top-n is planned as a partial limit before the shuffle, so
-    each column's group carries at most n rows per input partition.
-    """
+def _first_values(exports: dict[str, DataFrame], order: str, n: int) -> DataFrame:
     vals = long_values(exports, order).filter(F.col("value").isNotNull())
     w = Window.partitionBy("table", "column").orderBy("line_no")
     ranked = vals.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= n)
@@ -110,6 +108,28 @@ def column_samples(exports: dict[str, DataFrame], order: str = ORDER,
                          _cut(F.col("value")).alias("value"))
 
 
+def column_samples(exports: dict[str, DataFrame], order: str = ORDER,
+                   n: int = SAMPLE_COUNT) -> DataFrame:
+    """Per (table, column): the first ``n`` non-null values in export order, cut to 100 characters.
+
+    Most columns have them within the first ``OPENING_LINES`` lines, and only those are
+    read for them.  Only columns with fewer values there are searched whole.
+    """
+    starts = reduce(DataFrame.union, (df.agg(F.min(order).cast("long").alias("line")).select(F.lit(t).alias("t"), "line") for t, df in exports.items()))
+    first = {r["t"]: r["line"] for r in starts.collect()}
+    heads = {t: df.filter(F.col(order) < first[t] + OPENING_LINES) for t, df in exports.items() if first[t] is not None}
+    if not any(value_columns(df, order) for df in heads.values()):
+        return _first_values({t: df.limit(0) for t, df in exports.items()}, order, n)
+    opening = _first_values(heads, order, n)
+    found = opening.collect()
+    enough = {(r["table"], r["column"]) for r in found if r["rank"] == n}
+    sparse = {t: [c for c in value_columns(exports[t], order) if (t, c) not in enough] for t in heads}
+    out = next(iter(exports.values())).sparkSession.createDataFrame([r for r in found if (r["table"], r["column"]) in enough], opening.schema)
+    if any(sparse.values()):
+        out = out.union(_first_values({t: exports[t].select(order, *map(quoted, columns)) for t, columns in sparse.items() if columns}, order, n))
+    return out
+
+
 def first_rows(df: DataFrame, n: int = 5, order: str = ORDER) -> DataFrame:
     """The table's first ``n`` rows in export order.
 
