@@ -54,6 +54,25 @@ def test_suggested_rules_are_all_that_hold(spark):
     assert {(r["field"], r["rule"]) for r in validate_table(other, "t", rules["t"]).collect()} >= {("key", "required")}
 
 
+def test_dependencies_hold_across_tasks_and_for_frequent_values(spark, monkeypatch):
+    monkeypatch.setattr(suggest, "TASK_ROWS", 40)
+    monkeypatch.setattr(suggest, "MOST_FREQUENT_SHARE", 0.5)
+    frame = type(spark.range(0))
+    dealt, deal = [], frame.repartition
+    monkeypatch.setattr(frame, "repartition", lambda df, *how: dealt.append(how) or deal(df, *how))
+    rng = random.Random(5)
+    names = ["often", "code", "group", "part", "pair"]
+    rows = [("usual" if i % 3 == 0 else str(i // 2), str(i % 97), str(i % 97 % 5), rng.choice("ab"), str(i // 4)) for i in range(400)]
+    # Only two rows far apart speak against a dependency on the code, one of them with the frequent value.
+    rows[3], rows[391] = ("usual", "lone", "x", "a", "0"), ("usual", "lone", "y", "a", "0")
+    table = spark.createDataFrame(rows, ", ".join(f"{n} string" for n in names)).repartition(5)
+    dealt.clear()
+    got = [(field, rule, tuple(detail)) for field, rule, detail in suggest.dependency_rules(table)]
+    assert len(got) == len(set(got)) and set(got) == {r for r in rules_by_trial(rows, names) if r[1] == "depends_on"}
+    # Rows are dealt out once per field at most, not once per set of fields.
+    assert 0 < len(dealt) <= len(names)
+
+
 def invented_clients(number, seed=1):
     """Made-up people; every third field is missing."""
     rng = random.Random(seed)
