@@ -8,6 +8,7 @@ import pytest
 
 from crmforge import jobs
 from crmforge.operators.keys import assign_surrogate_ids, upsert_latest
+from crmforge.operators import links
 from crmforge.operators.links import match_by_containment, merge_tables
 from crmforge.operators.profile import column_statistics
 from crmforge.plans.derive import derive_product_lines_from_totals
@@ -69,6 +70,18 @@ def test_profile_percentages(spark):
     assert (got["e"].rows, got["e"].distinct_count, got["e"].distinct_pct, got["e"].null_pct) == (0, 0, 0.0, 0.0)
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "right", "outer"])
+def test_merge_tables_deals_out_frequent_keys(spark, rows_of, monkeypatch, how):
+    monkeypatch.setattr(links, "ROWS_PER_KEY", 3)
+    left = [(i, None if i < 20 else f"k{i % 5}") for i in range(40)] + [(40, "left only"), (40, "left only")]
+    right = [(i, None if i < 11 else f"k{i % 7}") for i in range(30)] + [(30, "right only")]
+    merged = links.merge_tables(*(spark.createDataFrame(rows, "line_no long, name string") for rows in (left, right)), "name", how)
+    pairs = [(a, b, m) for a, m in left for b, n in right if m == n]
+    pairs += [(a, None, m) for a, m in left if how in ("left", "outer") and m not in {n for _, n in right}]
+    pairs += [(None, b, n) for b, n in right if how in ("right", "outer") and n not in {m for _, m in left}]
+    assert rows_of(merged, ["line_no_x", "line_no_y", "name"]) == rows_of(spark.createDataFrame(pairs, "a long, b long, name string"))
+
+
 def test_merge_tables_null_keys_and_missing_key(spark, rows_of):
     left = spark.createDataFrame([(1, "a"), (2, None), (3, "z")], "line_no bigint, name string")
     right = spark.createDataFrame([(10, "a"), (11, None), (12, "a")], "line_no bigint, name string")
