@@ -10,6 +10,8 @@ from datetime import datetime
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from crmforge import jobs
 from crmforge.plans.canonical import build_canonical_model, write_canonical_model
 from crmforge.sinks.writers import run_folder, safe_name
@@ -176,3 +178,21 @@ def test_profile_run_lists_a_broken_file_and_goes_on(spark, data_dir):
     first = spark.read.json(os.path.join(out, "first_rows", "locations")).orderBy("line_no").collect()
     lines = spark.read.parquet(os.path.join(folder, "locations.parquet")).orderBy("line_no").limit(5).collect()
     assert [r.line_no for r in first] == [r.line_no for r in lines]
+
+
+def test_csv_without_line_breaks_in_values_is_read_in_parallel(spark, tmp_path):
+    plain, broken = tmp_path / "plain.csv", tmp_path / "broken.csv"
+    lines = [f'"item ""{i}"", small",{i}\n' for i in range(5000)]
+    plain.write_text("name,number\n" + "".join(lines))
+    broken.write_text("name,number\n" + "".join(lines) + '"two\nlines",5000\n')
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        for path, parallel in ((plain, True), (broken, False)):
+            df = read_csv_export(spark, str(path))
+            rows = sorted(df.collect())
+            assert (df.select(F.spark_partition_id()).distinct().count() > 1) == parallel
+            assert [tuple(r) for r in rows[:5000]] == [(i + 1, f'item "{i}", small', str(i)) for i in range(5000)]
+            assert [tuple(r) for r in rows[5000:]] == ([] if parallel else [(5001, "two\nlines", "5000")])
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
