@@ -105,6 +105,33 @@ def test_timestamps_are_written_as_iso_text(spark, data_dir):
         assert datetime.fromisoformat(record["created_at"])
 
 
+@pytest.fixture(scope="module")
+def client_exports(spark):
+    """Exports of 2,000 made-up clients at one location; the other tables are missing."""
+    folder = tempfile.mkdtemp(prefix="crmforge-clients-")
+    spark.createDataFrame([(1, "L1", "Glow", "Lyon")], "line_no bigint, location_record_id string, location_name string, address_city string").write.parquet(
+        f"{folder}/locations.parquet")
+    spark.range(1, 2001).select(F.col("id").alias("line_no"), F.concat(F.lit("C"), "id").alias("client_record_id")).write.parquet(f"{folder}/client_records.parquet")
+    return folder
+
+
+def written_by(spark, job, folder, name):
+    """The folder that a job over ``folder`` wrote, and its bytes per client."""
+    kept = spark.conf.get("spark.checkpoint.dir")
+    before = set(glob.glob(f"{kept}/{name}-*"))
+    assert {r.entity: r["rows"] for r in job(spark, folder).collect()}["client"] == 2000
+    (output,) = set(glob.glob(f"{kept}/{name}-*")) - before
+    files = glob.glob(f"{output}/**/part-*", recursive=True)
+    return glob.glob(f"{output}/*")[0], sum(map(os.path.getsize, files)) / 2000
+
+
+def test_stored_model_takes_little_disk(spark, client_exports):
+    output, size = written_by(spark, jobs.build_and_write, client_exports, "canonical")
+    assert spark.read.parquet(f"{output}/entities/client").count() == 2000
+    assert spark.read.parquet(f"{output}/crosswalk").filter("entity = 'client' AND id IS NOT NULL").count() == 2000
+    assert size < 200
+
+
 def test_validation_report_counts(spark, data_dir):
     report = jobs.write_issue_report(spark, os.path.join(data_dir, "odd")).first()
     assert report.errors == 0 and report.warnings > 0 and report.has_errors is False
