@@ -132,6 +132,12 @@ def test_stored_model_takes_little_disk(spark, client_exports):
     assert size < 200
 
 
+def test_json_entities_take_little_disk(spark, client_exports):
+    output, size = written_by(spark, jobs.write_entities_as_json, client_exports, "entities")
+    assert spark.read.json(f"{output}/entities/client").filter("source_id IS NOT NULL").count() == 2000
+    assert size < 200
+
+
 def test_validation_report_counts(spark, data_dir):
     report = jobs.write_issue_report(spark, os.path.join(data_dir, "odd")).first()
     assert report.errors == 0 and report.warnings > 0 and report.has_errors is False
