@@ -11,7 +11,7 @@ from crmforge.operators.keys import assign_surrogate_ids, upsert_latest
 from crmforge.operators import links
 from crmforge.operators.links import match_by_containment, merge_tables
 from crmforge.operators.profile import column_statistics
-from crmforge.plans.derive import derive_product_lines_from_totals
+from crmforge.plans.derive import booking_lines, derive_product_lines_from_totals
 
 
 def test_upsert_latest_takes_nulls_from_last_row(spark):
@@ -152,3 +152,18 @@ def test_client_visit_summary(spark):
     assert (a.payments, a.paid_total, a.days_since_last_visit) == (2, 60.0, 31)
     b = got["c2"]
     assert (b.booked_services, b.payments, b.paid_total, b.last_visit_at, b.days_since_last_visit) == (0, 0, 0.0, None, None)
+
+
+def test_booking_lines_come_from_one_export(spark):
+    bookings = spark.createDataFrame([(1, "A1", "A1", "S1", "P1", None, None, None)],
+                                     "line_no long, source_id string, appointment_id string, service_id string, staff_id string, "
+                                     "start_time timestamp_ntz, end_time timestamp_ntz, state string")
+    sales = spark.createDataFrame([(1, "A1", "Service", "Facial", "Ana", "50"), (2, "A2", "Service", "Peel", "Bo", "70")],
+                                  "line_no long, source_id string, line_item_type string, service_name string, staff_name string, net_sales string")
+    services = spark.createDataFrame([(1, "S1", "Facial")], "line_no long, source_id string, name string")
+    found = {}
+    for name, given in (("bookings", bookings), ("sales", bookings.limit(0))):
+        lines = booking_lines(given, sales, services)
+        assert "Union" not in lines._jdf.queryExecution().optimizedPlan().toString()
+        found[name] = sorted((r.appointment_key, r.service_id, r.price) for r in lines.collect())
+    assert found == {"bookings": [("A1", "S1", 50.0)], "sales": [("A1", "S1", 50.0), ("A2", "service_peel", 70.0)]}
