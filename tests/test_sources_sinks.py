@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from crmforge import jobs
-from crmforge.plans.canonical import build_canonical_model, write_canonical_model
+from crmforge.plans.canonical import CanonicalModel, build_canonical_model, write_canonical_model
 from crmforge.sinks.writers import run_folder, safe_name
 from crmforge.sources.exports import NoExportsLoaded, read_csv_export, scan_exports
 from crmforge.sources.inventory import detect_delimiters, read_delimited
@@ -138,6 +138,13 @@ def test_json_entities_take_little_disk(spark, client_exports):
     assert size < 200
 
 
+def test_a_summary_keeps_no_records_in_the_cache(spark, client_exports, monkeypatch):
+    cached, summary = [], CanonicalModel.summary
+    monkeypatch.setattr(CanonicalModel, "summary", lambda model: cached.append(len(model._cached)) or summary(model))
+    assert jobs.summarize_run(spark, client_exports).first().entities_total == 2001
+    assert cached == [0]
+
+
 def test_validation_report_counts(spark, data_dir):
     report = jobs.write_issue_report(spark, os.path.join(data_dir, "odd")).first()
     assert report.errors == 0 and report.warnings > 0 and report.has_errors is False
