@@ -34,7 +34,9 @@ def find_related_columns(exports: dict[str, DataFrame], least_share: float = 0.9
     held = F.array_compact(F.array(*(
         F.when(F.col(masks[i // MASK_BITS]).bitwiseAND(F.lit(1 << i % MASK_BITS)) != 0, F.lit(i)) for i in range(len(columns)))))
     sets = found.groupBy(*masks).agg(F.count(F.lit(1)).alias("values")).select("values", held.alias("held"))
-    pairs = sets.select("values", "held", F.explode("held").alias("a")).select("values", "a", F.explode("held").alias("b")).groupBy("a", "b").agg(F.sum("values").alias("shared"))
+    # No list is empty.  A plain explode would test for that, and Spark would build the list of every value for the test.
+    pairs = (sets.select("values", "held", F.explode_outer("held").alias("a")).select("values", "a", F.explode_outer("held").alias("b"))
+             .groupBy("a", "b").agg(F.sum("values").alias("shared")))
     whole = pairs.filter(F.col("a") == F.col("b")).select("a", F.col("shared").alias("distinct_count"))
     names = F.array(*(F.struct(F.lit(t).alias("t"), F.lit(c).alias("c")) for t, c in columns))
     share = F.col("shared") / F.col("distinct_count")

@@ -29,6 +29,12 @@ def test_related_columns_equal_comparing_all_values(spark):
     assert want and {tuple(r)[:6] for r in got} == want and len(got) == len(want) and all(r["share"] == r["shared"] / r["distinct_count"] for r in got)
 
 
+def test_related_columns_are_listed_per_combination_not_per_value(spark):
+    exports = {t: spark.createDataFrame([(1, "x"), (2, "y")], "line_no long, c string") for t in ("a", "b")}
+    plan = find_related_columns(exports)._jdf.queryExecution().optimizedPlan().toString()
+    assert "CASE WHEN" in plan and not [line for line in plan.splitlines() if "Filter" in line and "CASE WHEN" in line]
+
+
 def test_erased_clients_leave_no_trace(spark):
     # Invented people.
     clients = [(1, "c1", "Ann", "Lee"), (2, "c2", "Bo", "Chen"), (3, "c3", "ANN", "Lee "), (4, "c4", None, None), (5, "c2", "Bob", "Chen"), (6, None, "Di", "Fox")]
