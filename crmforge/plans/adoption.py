@@ -18,40 +18,52 @@ TRAITS = {"value": 3.0, "start": 2.0, "shape": 2.0, "end": 1.0}
 LEAST_SCORE = 0.1
 
 
+def _columns(exports: dict[str, DataFrame]) -> list[tuple[str, str]]:
+    return [(table, c) for table, df in exports.items() for c in value_columns(df)]
+
+
+def _filled_cells(exports: dict[str, DataFrame]) -> tuple[list[int], list[float]]:
+    """Each column's filled cells, and their share of its cells."""
+    counts = [df.agg(F.array(F.count(F.lit(1)), *(F.count(quoted(c)) for c in value_columns(df))).alias("n")).select(F.lit(i).alias("i"), "n")
+              for i, df in enumerate(exports.values())]
+    found = [(n, n / max(r["n"][0], 1)) for r in sorted(reduce(DataFrame.union, counts).collect()) for n in r["n"][1:]]
+    return [n for n, _ in found], [share for _, share in found]
+
+
 def column_traits(exports: dict[str, DataFrame]) -> DataFrame:
     """Per column and trait: the share of its filled cells that have it, and its share of filled cells.
 
-    Traits are the value itself, its first and last four characters, and its shape:
-    each digit as 9 and each run of letters as a.
+    Traits are the value itself without case and outer spaces, its first and last four
+    characters, and its shape: each digit as 9 and each run of letters as a.  Columns
+    are numbered in the order of the exports.
     """
-    cells = []
-    for table, df in exports.items():
-        named = (F.struct(F.lit(c).alias("column"), F.col(quoted(c)).alias("value")) for c in value_columns(df))
-        cells.append(df.select(F.lit(table).alias("table"), F.inline(F.array(*named))))
+    cells, at = [], 0
+    for df in exports.values():
+        numbered = [F.struct(F.lit(at + i).alias("column"), F.lower(F.trim(quoted(c))).alias("trait")) for i, c in enumerate(value_columns(df))]
+        cells.append(df.select(F.inline(F.array(*numbered))))
+        at += len(numbered)
     # Equal values are counted before anything is derived from them.
-    values = reduce(DataFrame.union, cells).groupBy("table", "column", "value").agg(F.count(F.lit(1)).alias("n"))
-    sizes = values.groupBy("table", "column").agg(F.sum("n").alias("rows"), F.sum(F.when(F.col("value").isNotNull(), F.col("n"))).alias("filled"))
-    plain = F.lower(F.trim("value"))
-    found = {"value": plain, "start": F.left(plain, F.lit(4)), "end": F.right(plain, F.lit(4)),
-             "shape": F.regexp_replace(F.regexp_replace(plain, r"\p{L}+", "a"), "[0-9]", "9")}
-    traits = F.array(*(F.struct(F.lit(k).alias("kind"), v.alias("trait")) for k, v in found.items()))
-    counted = (values.filter(F.col("value").isNotNull()).select("table", "column", "n", F.inline(traits))
-               .groupBy("table", "column", "kind", "trait").agg(F.sum("n").alias("n")))
-    return counted.join(sizes, ["table", "column"]).select(
-        "table", "column", "kind", "trait", (F.col("n") / F.col("filled")).alias("share"), (F.col("filled") / F.col("rows")).alias("filled"))
+    values = reduce(DataFrame.union, cells).filter("trait IS NOT NULL").groupBy("column", "trait").agg(F.count(F.lit(1)).alias("n"))
+    derived = {"start": F.left("trait", F.lit(4)), "end": F.right("trait", F.lit(4)),
+               "shape": F.translate(F.regexp_replace("trait", r"\p{L}+", "a"), "012345678", "999999999")}
+    parts = F.array(*(F.struct(F.lit(k).alias("kind"), v.alias("part")) for k, v in derived.items()))
+    counted = values.select("column", "n", F.inline(parts)).groupBy("column", "kind", "part").agg(F.sum("n").alias("n"))
+    filled, share = (F.get(F.array(*map(F.lit, numbers)), F.col("column")) for numbers in _filled_cells(exports))
+    return values.select("column", F.lit("value").alias("kind"), "trait", "n").union(counted).select(
+        "column", "kind", "trait", (F.col("n") / filled).alias("share"), share.alias("filled"))
 
 
 def column_likeness(known: DataFrame, new: DataFrame) -> DataFrame:
-    """``file``, ``header``, ``table``, ``column`` and ``score`` from 0 to 1 for columns that share a trait.
+    """``header``, ``column`` and ``score`` from 0 to 1 for a new and a known column that share a trait.
 
     Two columns are as alike as their traits overlap, less the difference in how often they are filled.
     """
-    new = new.select(F.col("table").alias("file"), F.col("column").alias("header"), "kind", "trait", F.col("share").alias("new_share"), F.col("filled").alias("new_filled"))
+    new = new.select(F.col("column").alias("header"), "kind", "trait", F.col("share").alias("new_share"), F.col("filled").alias("new_filled"))
     weight = F.create_map(*(F.lit(x) for k, w in TRAITS.items() for x in (k, w / sum(TRAITS.values()))))
     # Each column has a trait once, so a trait joins at most all columns with each other, not their rows.
     overlap = F.sum(F.least("share", "new_share") * F.element_at(weight, F.col("kind")))
     filled = 1 - F.abs(F.first("filled") - F.first("new_filled"))
-    return known.join(new, ["kind", "trait"]).groupBy("file", "header", "table", "column").agg(F.least(F.lit(1.0), overlap * filled).alias("score"))
+    return known.join(new, ["kind", "trait"]).groupBy("header", "column").agg(F.least(F.lit(1.0), overlap * filled).alias("score"))
 
 
 def _one_to_one(pairs: list[tuple[float, str, str]]) -> dict[str, tuple[str, float]]:
@@ -71,8 +83,10 @@ def map_new_crm(known: dict[str, DataFrame], new: dict[str, DataFrame]) -> DataF
     and no column twice.  A header that nothing fits has null for both and a score of 0.
     """
     pairs = defaultdict(lambda: defaultdict(list))
+    headers, columns = _columns(new), _columns(known)
     for r in column_likeness(column_traits(known), column_traits(new)).filter(F.col("score") >= LEAST_SCORE).collect():
-        pairs[r["file"]][r["table"]].append((r["score"], r["header"], r["column"]))
+        (file, header), (table, column) = headers[r["header"]], columns[r["column"]]
+        pairs[file][table].append((r["score"], header, column))
     rows = []
     for file, df in new.items():
         fits = {table: _one_to_one(found) for table, found in sorted(pairs[file].items())}

@@ -9,7 +9,7 @@ from crmforge.operators import suggest
 from crmforge.operators.misspelt import FIELDS, match_misspelt_clients
 from crmforge.operators.mapping import map_fields
 from crmforge.operators.quality import validate_table
-from crmforge.plans.adoption import as_export_specs, map_new_crm
+from crmforge.plans.adoption import as_export_specs, column_traits, map_new_crm
 from crmforge.spec import MED_SPA_SPEC
 
 CLIENTS = "source_id string, " + ", ".join(f"{c} string" for c in FIELDS)
@@ -97,6 +97,16 @@ def test_misspelt_clients_are_found(spark):
     assert match_misspelt_clients(table.limit(0)).count() == 0
 
 
+def test_column_traits_count_values_without_case_and_spaces(spark):
+    exports = {"a": spark.createDataFrame([(1, " Ab12x ", None), (2, "ab12X", "7"), (3, "Zb3", None), (4, None, None)], "line_no long, c string, d string"),
+               "b": spark.createDataFrame([(1, None)], "line_no long, e string")}
+    got = {(r["column"], r["kind"], r["trait"]): (round(r["share"], 6), r["filled"]) for r in column_traits(exports).collect()}
+    two, one = (round(2 / 3, 6), 0.75), (round(1 / 3, 6), 0.75)
+    assert got == {(0, "value", "ab12x"): two, (0, "value", "zb3"): one, (0, "start", "ab12"): two, (0, "start", "zb3"): one,
+                   (0, "end", "b12x"): two, (0, "end", "zb3"): one, (0, "shape", "a99a"): two, (0, "shape", "a9"): one,
+                   **{(1, kind, "9" if kind == "shape" else "7"): (1.0, 0.25) for kind in ("value", "start", "end", "shape")}}
+
+
 def test_columns_of_an_unknown_crm_are_recognised(spark):
     people = [p[:3] + (p[6],) for p in invented_clients(200)]
     clients = "client_record_id string, first_name string, last_name string, address_zip string"
