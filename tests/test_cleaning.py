@@ -58,6 +58,14 @@ TIMESTAMPS = [
 ]
 
 
+def test_plain_timestamps_are_cast(spark):
+    texts = ["2024-03-04 10:15:09", " 2024-03-04T10:15:09 ", "2024-03-04", "2024-02-30 10:00:00", "0000-01-01 00:00:00", "2024-03-04 24:00:00", "2024-03-04 10:00:60"]
+    df = one_column(spark, texts).select("line_no", C.clean_timestamp("v").alias("out"))
+    assert "as timestamp_ntz" in df._jdf.queryExecution().analyzed().toString().lower()
+    time = datetime(2024, 3, 4, 10, 15, 9)
+    assert [r["out"] for r in df.orderBy("line_no").collect()] == [time, time, datetime(2024, 3, 4), None, None, None, None]
+
+
 def test_clean_timestamps(spark):
     got = cleaned(spark, [t for t, _ in TIMESTAMPS], C.clean_timestamp("v"))
     assert got == [w for _, w in TIMESTAMPS]
