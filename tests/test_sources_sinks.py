@@ -16,7 +16,7 @@ from crmforge import jobs
 from crmforge.plans.canonical import CanonicalModel, build_canonical_model, write_canonical_model
 from crmforge.sinks.writers import run_folder, safe_name
 from crmforge.sources.exports import NoExportsLoaded, read_csv_export, scan_exports
-from crmforge.sources.inventory import detect_delimiters, read_delimited
+from crmforge.sources.inventory import detect_delimiters, read_delimited, sample_lines
 from crmforge.spec import MED_SPA_SPEC
 
 # Made-up export text for the test: a quoted newline, a doubled quote, null tokens.
@@ -64,6 +64,20 @@ def test_delimiter_detection(spark):
     assert back.count() == 2 and "b" in back.columns
 
 
+def test_sampling_lines_does_not_shuffle_whole_files(spark):
+    path = os.path.join(tempfile.mkdtemp(prefix="crmforge-lines-"), "a.csv")
+    with open(path, "w") as fh:
+        fh.write("a,b\n" * 5000)
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        lines = sample_lines(spark, [path])
+        assert "SortMergeJoin" not in lines._jdf.queryExecution().executedPlan().toString()
+        assert sorted(r["i"] for r in lines.collect()) == list(range(1024))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
 def test_output_folder_name():
     assert safe_name("Glow & Co. Spa") == "Glow___Co__Spa"
     assert run_folder("/out", "Glow & Co.", datetime(2025, 1, 2, 3, 4, 5)).endswith("Glow___Co__20250102_030405")
