@@ -44,3 +44,10 @@ def test_an_unfinished_model_is_refused(spark, data_dir):
     exports = scan_exports(spark, os.path.join(data_dir, "sf0.001"), ["locations"])
     with pytest.raises(ValueError, match="no finished model"):
         refresh.refresh_canonical_model(exports, SPEC, "Glow", jobs.AS_OF, shared_folder(spark, "model"), shared_folder(spark, "model"))
+
+
+def test_stored_tables_are_compressed_well(spark):
+    folder = shared_folder(spark, "model")
+    refresh._Versions(spark, None, folder).save("client", spark.range(3))
+    files = [name for name in os.listdir(f"{folder}/client") if name.startswith("part-")]
+    assert files and all(name.endswith(".zstd.parquet") for name in files)
