@@ -232,6 +232,29 @@ def test_model_beats_word_frequencies_on_unseen_texts(spark):
     assert {r["n_tokens"] for r in got if r["id"] == 500} == {1}
 
 
+def test_every_word_is_a_context(spark):
+    # 200 equally frequent words, each with a partner that always follows it.
+    rng = random.Random(8)
+    text = lambda: " ".join(f"a{k} b{k}" for k in rng.sample(range(200), 40))
+    table = spark.createDataFrame([(i, text()) for i in range(150)] + [(500, "a7 b7"), (501, "a7 b8"), (502, "a7 new")], "doc_id long, text string")
+    got = {r["id"]: r for r in language_model.score_documents(table, F.col("doc_id") >= 500).collect()}
+    # The partner is nearly certain, though by frequency alone it is one of 400 words.
+    assert got[500]["score"] > got[501]["score"] + 2 and got[500]["base_score"] == pytest.approx(got[501]["base_score"], abs=0.2)
+    assert [got[i]["n_known"] for i in (500, 501, 502)] == [3, 3, 2]
+
+
+def test_words_outside_the_common_table_score_alike(spark, monkeypatch):
+    rng = random.Random(9)
+    table = spark.createDataFrame([(i, " ".join(f"w{int(rng.paretovariate(0.8)) % 90}" for _ in range(60))) for i in range(60)], "doc_id long, text string")
+    scores = lambda: {r["id"]: r for r in language_model.score_documents(table, F.col("doc_id") % 5 == 1).collect()}
+    whole = scores()
+    monkeypatch.setattr(language_model, "COMMON_WORDS", 5)
+    joined = scores()
+    for i, r in whole.items():
+        assert joined[i]["n_known"] == r["n_known"] and joined[i]["base_score"] == pytest.approx(r["base_score"])
+        assert joined[i]["score"] == pytest.approx(r["score"], rel=0.02)
+
+
 def test_quality_counts_and_verdicts(spark):
     rng = random.Random(7)
     good = [(i, sentence(rng, 80), "en", "a") for i in range(40)]
